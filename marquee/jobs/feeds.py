@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.star import _cleaned, _enriched, _raw
-from marquee.plans import approximate, ingest, network, profiling, staging, uploads
+from marquee.plans import approximate, build, ingest, network, profiling, staging, uploads
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
 from marquee.sources.storage import cut_lineage, new_run_id, shared_root
@@ -142,3 +142,41 @@ def actor_collaboration_components(spark: SparkSession, tables_dir: str) -> Data
 
 def person_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.person_separation(_cleaned(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ builds
+
+def _input_key(tables_dir: str) -> str:
+    import hashlib
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly transform of the raw chart table into published staging views and marts."""
+    root = f"{shared_root(spark)}/star/{_input_key(tables_dir)}"
+    run_key = new_run_id()
+    run_ts = build.open_run(spark, root, run_key)
+    pub = build.Publisher(spark, root, run_key)
+    result = pub.table("build_counts", build.build_star_schema(_raw(spark, tables_dir), pub, run_ts))
+    build.finish_run(spark, root, run_key)
+    return result
+
+
+def daily_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed lines, then rebuild and test the star schema from them."""
+    root = f"{shared_root(spark)}/refresh/{_input_key(tables_dir)}"
+    return build.daily_star_refresh(spark, _lines(spark, tables_dir), root)
+
+
+def resume_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish the newest daily refresh of these inputs that stopped part way, or run one."""
+    root = f"{shared_root(spark)}/refresh/{_input_key(tables_dir)}"
+    return build.resume_star_refresh(spark, _lines(spark, tables_dir), root)
+
+
+def incremental_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every daily load of the raw table, one committed load at a time."""
+    from marquee.plans.incremental import incremental_upsert
+
+    root = f"{shared_root(spark)}/incremental/{new_run_id()}"
+    return incremental_upsert(spark, _raw(spark, tables_dir), root)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.tokens import cross_pairs, distinct_tokens, unordered_pairs
 from marquee.operators.dimensional import member_rollup
 from marquee.plans.marts import films_with_measures
+from marquee.plans.staging import STAGING_SQL_CTES
 
 
 def box_office_by_decade(movies: DataFrame) -> DataFrame:
@@ -216,3 +217,125 @@ def year_coverage_gaps(time_dim: DataFrame) -> DataFrame:
     years = time_dim.select("time_id").distinct()
     nxt = years.withColumn("_next", F.lead("time_id").over(w)).where(F.col("_next") > F.col("time_id") + 1)
     return nxt.select(F.explode(F.sequence(F.col("time_id") + 1, F.col("_next") - 1)).alias("year"))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Independent DuckDB statements of the queries above, over a ``film_feed``
+# view; tests compare each Spark plan with its statement.
+
+def _sql_tokens(col: str) -> str:
+    return f"list_filter(list_transform(string_split({col}, '|'), lambda t: trim(t)), lambda t: t <> '')"
+
+
+def _sql_distinct(col: str) -> str:
+    return f"list_sort(list_distinct(coalesce({_sql_tokens(col)}, [])))"
+
+
+def _with(body: str) -> str:
+    return f"WITH {STAGING_SQL_CTES} {body}"
+
+
+BOX_OFFICE_BY_DECADE_SQL = _with("""
+SELECT decade, sum(box_office_millions) AS total_box_office, avg(imdb_rating) AS avg_rating,
+       CAST(sum(oscars_won) AS BIGINT) AS total_oscars
+FROM fact GROUP BY decade ORDER BY decade""")
+
+TOP_MOVIES_BY_BOX_OFFICE_SQL = _with("""
+SELECT movie_title, box_office_millions, imdb_rating, oscars_won
+FROM fact ORDER BY box_office_millions DESC, movie_id LIMIT 10""")
+
+
+def _rollup_sql(col: str, name: str, extra: str = "") -> str:
+    return _with(f"""
+, members AS (SELECT *, unnest({_sql_distinct(col)}) AS {name} FROM fact)
+SELECT {name}, count(*) AS films, avg(imdb_rating) AS avg_imdb, sum(box_office_millions) AS total_box_office,
+       CAST(sum(oscars_won) AS BIGINT) AS total_oscars, CAST(sum(is_masterpiece) AS BIGINT) AS masterpieces
+       {extra}
+FROM members GROUP BY {name}""")
+
+
+GENRE_PERFORMANCE_SQL = _rollup_sql("genres_raw", "genre_name")
+ACTOR_FILMOGRAPHY_STATS_SQL = _rollup_sql("actors_raw", "actor_name")
+COUNTRY_PERFORMANCE_SQL = _rollup_sql("country_list", "country_name")
+DIRECTOR_PERFORMANCE_SQL = _rollup_sql("director_raw", "director_name",
+                                       ", min(release_year) AS first_year, max(release_year) AS last_year")
+
+LANGUAGE_SHARE_BY_DECADE_SQL = _with(f"""
+, per AS (SELECT decade, unnest({_sql_distinct('language_list')}) AS language_name FROM enriched),
+  tot AS (SELECT decade, count(*) AS decade_films FROM enriched GROUP BY decade)
+SELECT p.decade, p.language_name, count(*) AS films, t.decade_films, count(*) / t.decade_films AS share
+FROM per p JOIN tot t USING (decade) GROUP BY p.decade, p.language_name, t.decade_films""")
+
+RATING_CATEGORY_BY_DECADE_SQL = _with("""
+SELECT decade, rating_category, count(*) AS films FROM enriched GROUP BY ALL""")
+
+RUNTIME_CATEGORY_BY_ERA_SQL = _with("""
+SELECT era, runtime_category, count(*) AS films, avg(runtime_mins) AS avg_runtime, avg(imdb_rating) AS avg_imdb
+FROM enriched GROUP BY ALL""")
+
+OSCAR_CATEGORY_BOX_OFFICE_SQL = _with("""
+SELECT oscar_category, count(*) AS films, sum(box_office_millions) AS total_box_office,
+       avg(CASE WHEN box_office_millions > 0 THEN box_office_millions END) AS avg_known_box_office
+FROM enriched GROUP BY ALL""")
+
+TOP_MOVIES_PER_DECADE_SQL = _with("""
+SELECT * FROM (
+  SELECT decade, CAST(rank() OVER (PARTITION BY decade ORDER BY imdb_rating DESC) AS INT) AS place,
+         movie_id, movie_title, release_year, imdb_rating
+  FROM enriched WHERE imdb_rating IS NOT NULL) WHERE place <= 3""")
+
+ACTOR_COAPPEARANCE_PAIRS_SQL = _with(f"""
+, t AS (SELECT movie_title, release_year, unnest({_sql_distinct('actors_raw')}) AS actor FROM cleaned)
+SELECT a.actor AS actor_a, b.actor AS actor_b, count(*) AS films
+FROM t a JOIN t b ON a.movie_title = b.movie_title AND a.release_year = b.release_year AND a.actor < b.actor
+GROUP BY ALL HAVING count(*) >= 2""")
+
+DIRECTOR_ACTOR_PAIRS_SQL = _with(f"""
+, d AS (SELECT movie_title, release_year, unnest({_sql_distinct('director_raw')}) AS director_name FROM cleaned),
+  a AS (SELECT movie_title, release_year, unnest({_sql_distinct('actors_raw')}) AS actor_name FROM cleaned)
+SELECT director_name, actor_name, count(*) AS films
+FROM d JOIN a USING (movie_title, release_year) GROUP BY ALL HAVING count(*) >= 2""")
+
+GENRE_PAIR_COOCCURRENCE_SQL = _with(f"""
+, t AS (SELECT movie_title, release_year, unnest({_sql_distinct('genres_raw')}) AS genre FROM cleaned),
+  n AS (SELECT count(DISTINCT (movie_title, release_year)) AS n FROM t),
+  s AS (SELECT genre, count(*) AS c FROM t GROUP BY genre),
+  p AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS films FROM t a JOIN t b
+        ON a.movie_title = b.movie_title AND a.release_year = b.release_year AND a.genre < b.genre GROUP BY ALL)
+SELECT genre_a, genre_b, films, films * (SELECT n FROM n) / (sa.c * sb.c) AS lift
+FROM p JOIN s sa ON sa.genre = genre_a JOIN s sb ON sb.genre = genre_b""")
+
+RATING_SOURCE_CORRELATION_BY_DECADE_SQL = _with("""
+SELECT decade, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(imdb_rating * 10) > 0 AND var_samp(rotten_tomatoes_pct) > 0
+            THEN corr(imdb_rating * 10, rotten_tomatoes_pct) END AS pearson,
+       avg(imdb_rating * 10 - rotten_tomatoes_pct) AS mean_gap
+FROM enriched WHERE imdb_rating IS NOT NULL AND rotten_tomatoes_pct IS NOT NULL GROUP BY decade""")
+
+BOX_OFFICE_RUNNING_TOTAL_BY_YEAR_SQL = _with("""
+SELECT time_id AS year, count(*) AS films, sum(box_office_millions) AS total_box_office,
+       sum(sum(box_office_millions)) OVER (ORDER BY time_id) AS cumulative_box_office
+FROM fact GROUP BY time_id""")
+
+FILM_PROFILE_WIDE_SQL = _with(f"""
+SELECT movie_id, movie_title, release_year, decade, rating_category, imdb_rating, box_office_millions,
+       oscars_won, data_quality_score, {_sql_distinct('genres_raw')} AS genres,
+       {_sql_distinct('actors_raw')} AS actors, {_sql_distinct('director')} AS directors,
+       {_sql_distinct('country_list')} AS countries, {_sql_distinct('language_list')} AS languages
+FROM fact""")
+
+REMAKE_TITLES_SQL = _with("""
+SELECT movie_title, count(DISTINCT release_year) AS versions, min(release_year) AS first_year,
+       max(release_year) AS last_year
+FROM cleaned GROUP BY movie_title HAVING count(DISTINCT release_year) >= 2""")
+
+YEAR_COVERAGE_GAPS_SQL = _with("""
+, y AS (SELECT DISTINCT release_year AS y FROM enriched)
+SELECT CAST(g AS BIGINT) AS year FROM range((SELECT min(y) FROM y), (SELECT max(y) FROM y)) t(g)
+WHERE g NOT IN (SELECT y FROM y)""")
+
+CRITIC_AUDIENCE_GAP_TOP_SQL = _with("""
+SELECT movie_id, movie_title, release_year, imdb_rating, rotten_tomatoes_pct,
+       abs(imdb_rating * 10 - rotten_tomatoes_pct) AS gap
+FROM cleaned WHERE imdb_rating IS NOT NULL AND rotten_tomatoes_pct IS NOT NULL
+ORDER BY gap DESC, movie_id, movie_title LIMIT 20""")

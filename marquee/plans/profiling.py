@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.tokens import split_tokens
+from marquee.plans.staging import STAGING_SQL_CTES
 from marquee.sources.feed import CHART_COLUMNS, LIST_COLUMNS
 
 MEASURES = ["imdb_rating", "rotten_tomatoes_pct", "metacritic_score", "runtime_mins", "oscars_won",
@@ -110,3 +111,34 @@ def list_hygiene_issues(raw: DataFrame, columns: list[str] = LIST_COLUMNS) -> Da
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("issue"),
                               F.col(f"{c}__{i}").alias("rows")) for c in columns for i in LIST_ISSUES])
     return wide.select(F.inline(rows))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Independent DuckDB statements over ``film_feed``, used by tests.
+
+LOAD_VOLUME_BY_DAY_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows, count(DISTINCT rank) AS distinct_ranks,
+       count(*) FILTER (WHERE rank IS NULL OR title IS NULL OR year IS NULL) AS missing_required
+FROM film_feed GROUP BY 1"""
+
+NULL_RATES_BY_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT loaded_at, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_rate FROM film_feed GROUP BY loaded_at"
+    for c in CHART_COLUMNS)
+
+UNSTRIPPED_DUP_MARKERS_SQL = f"""WITH {STAGING_SQL_CTES}
+SELECT movie_id, movie_title, release_year FROM cleaned
+WHERE contains(lower(movie_title), '(dup') OR contains(lower(movie_title), '[dup')"""
+
+COLUMN_PROFILE_SQL = f"WITH {STAGING_SQL_CTES} " + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+    f"CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value, "
+    f"avg(CAST({c} AS DOUBLE)) AS mean_value FROM cleaned" for c in MEASURES)
+
+CASE_VARIANT_DIRECTORS_SQL = f"""WITH {STAGING_SQL_CTES},
+t AS (SELECT DISTINCT movie_title, release_year,
+             unnest(list_filter(list_transform(string_split(director_raw, '|'), lambda x: trim(x)),
+                                lambda x: x <> '')) AS name FROM cleaned)
+SELECT lower(name) AS folded_name, list_sort(list_distinct(list(name))) AS spellings,
+       count(DISTINCT (movie_title, release_year)) AS films
+FROM t GROUP BY 1 HAVING count(DISTINCT name) >= 2"""

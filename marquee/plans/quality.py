@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import buckets as B
 from marquee.operators.quality import DataTest, evaluate, relationship_orphans
+from marquee.plans.staging import STAGING_SQL_CTES
 
 DEFAULT_EXPECTED_ROWS = 95
 
@@ -252,3 +253,66 @@ def run_data_tests(tables: dict[str, DataFrame], expected_rows: int = DEFAULT_EX
     }
     return evaluate(ALL_TESTS, tables, assertions)
 
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Independent DuckDB statements over a ``film_feed`` view, used by tests.
+
+DATA_QUALITY_REPORT_SQL = f"""WITH {STAGING_SQL_CTES},
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE movie_id IS NULL) AS nid,
+             count(*) FILTER (WHERE movie_title IS NULL) AS nt, count(*) FILTER (WHERE release_year IS NULL) AS ny,
+             count(DISTINCT movie_id) AS d,
+             count(*) FILTER (WHERE imdb_rating < 0 OR imdb_rating > 10) AS bi,
+             count(*) FILTER (WHERE rotten_tomatoes_pct < 0 OR rotten_tomatoes_pct > 100) AS br,
+             round(CAST(min(imdb_rating) AS DECIMAL(38, 10)), 2) AS mn,
+             round(CAST(max(imdb_rating) AS DECIMAL(38, 10)), 2) AS mx,
+             round(CAST(avg(imdb_rating) AS DECIMAL(38, 10)), 2) AS av FROM cleaned),
+e AS (SELECT count(*) AS n, count(rating_category) AS rc, count(decade) AS dc FROM enriched),
+r AS (
+  SELECT 1 AS s, 'Row Counts' AS category, 'Total Rows (Cleaned)' AS check_name, n AS value, {{rows}} AS expected FROM c
+  UNION ALL SELECT 2, 'Row Counts', 'Total Rows (Enriched)', n, {{rows}} FROM e
+  UNION ALL SELECT 3, 'NULL Checks', 'NULL movie_id', nid, 0 FROM c
+  UNION ALL SELECT 4, 'NULL Checks', 'NULL movie_title', nt, 0 FROM c
+  UNION ALL SELECT 5, 'NULL Checks', 'NULL release_year', ny, 0 FROM c
+  UNION ALL SELECT 6, 'Duplicates', 'Duplicate movie_id', n - d, 0 FROM c
+  UNION ALL SELECT 7, 'Range Checks', 'IMDb Range (0-10)', bi, 0 FROM c
+  UNION ALL SELECT 8, 'Range Checks', 'RT Range (0-100)', br, 0 FROM c
+  UNION ALL SELECT 9, 'Statistics', 'Min IMDb', mn, 7.0 FROM c
+  UNION ALL SELECT 10, 'Statistics', 'Max IMDb', mx, 10.0 FROM c
+  UNION ALL SELECT 11, 'Statistics', 'Avg IMDb', av, 8.0 FROM c
+  UNION ALL SELECT 12, 'Enrichment', 'Rating Category', rc, {{rows}} FROM e
+  UNION ALL SELECT 13, 'Enrichment', 'Decade Populated', dc, {{rows}} FROM e)
+SELECT category, check_name, CAST(value AS DOUBLE) AS value, CAST(expected AS DOUBLE) AS expected,
+       CASE WHEN category = 'Statistics' THEN 'INFO' WHEN value = expected THEN 'PASS' ELSE 'FAIL' END AS status
+FROM r ORDER BY s""".replace("{rows}", str(DEFAULT_EXPECTED_ROWS))
+
+QUALITY_FAILURES_SQL = f"SELECT * FROM ({DATA_QUALITY_REPORT_SQL}) WHERE status = 'FAIL'"
+QUALITY_SUMMARY_SQL = f"""SELECT category, count(*) FILTER (WHERE status = 'PASS') AS passed,
+       count(*) FILTER (WHERE status = 'FAIL') AS failed
+FROM ({DATA_QUALITY_REPORT_SQL}) WHERE status <> 'INFO' GROUP BY category"""
+
+OUT_OF_RANGE_ROWS_SQL = f"""WITH {STAGING_SQL_CTES}
+SELECT movie_id, movie_title, release_year, imdb_rating, rotten_tomatoes_pct, 'IMDb Range (0-10)' AS check_name
+FROM cleaned WHERE imdb_rating < 0 OR imdb_rating > 10
+UNION ALL
+SELECT movie_id, movie_title, release_year, imdb_rating, rotten_tomatoes_pct, 'RT Range (0-100)'
+FROM cleaned WHERE rotten_tomatoes_pct < 0 OR rotten_tomatoes_pct > 100"""
+
+ASSERT_MOVIE_COUNT_SQL = f"""WITH {STAGING_SQL_CTES}
+SELECT count(*) AS movie_count FROM enriched HAVING count(*) <> {DEFAULT_EXPECTED_ROWS}"""
+
+ASSERT_RATING_CONSISTENCY_SQL = f"""WITH {STAGING_SQL_CTES}
+SELECT movie_id, movie_title, imdb_rating, is_masterpiece,
+       CASE WHEN imdb_rating >= 9.0 THEN 'Rating >= 9.0 but flag = 0' ELSE 'Rating < 9.0 but flag = 1' END AS issue
+FROM fact WHERE (imdb_rating >= 9.0 AND is_masterpiece = 0)
+             OR ((imdb_rating < 9.0 OR imdb_rating IS NULL) AND is_masterpiece = 1)"""
+
+SOURCE_TESTS_SQL = """
+SELECT 'rank' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE rank IS NULL) AS failures FROM film_feed
+UNION ALL SELECT 'title', 'not_null', count(*) FILTER (WHERE title IS NULL) FROM film_feed
+UNION ALL SELECT 'year', 'not_null', count(*) FILTER (WHERE year IS NULL) FROM film_feed
+UNION ALL SELECT 'loaded_at', 'not_null', count(*) FILTER (WHERE loaded_at IS NULL) FROM film_feed
+UNION ALL SELECT 'rank', 'unique', count(*) FROM (SELECT rank FROM film_feed WHERE rank IS NOT NULL
+                                                  GROUP BY rank HAVING count(*) > 1)"""
+SOURCE_TESTS_SQL = f"""SELECT column_name, test, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ({SOURCE_TESTS_SQL})"""

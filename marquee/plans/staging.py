@@ -137,3 +137,108 @@ def stg_movies_enriched(cleaned: DataFrame, keep: list[str] | None = None) -> Da
         "loaded_at", "dbt_updated_at",
         *(keep or []),
     )
+
+
+# DuckDB statement of the staging models, as common table expressions over a
+# ``film_feed`` view.  Tests use it as an independent oracle for the Spark
+# plans; audit timestamps are left out because they differ per run.
+STAGING_SQL_CTES = r"""
+kept AS (
+  SELECT rank AS movie_id,
+         trim(regexp_replace(title, ' \(dup[0-9]*\)', '', 'g')) AS movie_title,
+         year AS release_year,
+         imdb_rating, rotten_tomatoes_pct, metacritic_score, runtime_mins, oscars_won,
+         box_office_millions,
+         nullif(trim(genres), '') AS genres_raw,
+         nullif(trim(director), '') AS director_raw,
+         nullif(trim(main_actors), '') AS actors_raw,
+         nullif(trim(country), '') AS country_raw,
+         nullif(trim(language), '') AS language_raw,
+         loaded_at
+  FROM film_feed
+  WHERE rank IS NOT NULL AND title IS NOT NULL AND year IS NOT NULL
+),
+cleaned AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY movie_title, release_year
+      ORDER BY movie_id, imdb_rating NULLS FIRST, rotten_tomatoes_pct NULLS FIRST,
+               metacritic_score NULLS FIRST, runtime_mins NULLS FIRST, oscars_won NULLS FIRST,
+               box_office_millions NULLS FIRST, genres_raw NULLS FIRST, director_raw NULLS FIRST,
+               actors_raw NULLS FIRST, country_raw NULLS FIRST, language_raw NULLS FIRST,
+               loaded_at NULLS FIRST) AS rn
+    FROM kept) WHERE rn = 1
+),
+enriched AS (
+  SELECT movie_id, movie_title, release_year,
+         coalesce(director_raw, 'Unknown') AS director,
+         coalesce(country_raw, 'Unknown') AS country,
+         coalesce(language_raw, 'Unknown') AS language,
+         genres_raw, actors_raw, country_raw AS country_list, language_raw AS language_list,
+         coalesce(runtime_mins, 0) AS runtime_mins,
+         coalesce(oscars_won, 0) AS oscars_won,
+         imdb_rating, rotten_tomatoes_pct, metacritic_score,
+         coalesce(box_office_millions, 0.0) AS box_office_millions,
+         CASE WHEN imdb_rating IS NULL THEN 'No Rating'
+              WHEN imdb_rating >= 9.0 THEN 'Masterpiece'
+              WHEN imdb_rating >= 8.5 THEN 'Excellent'
+              WHEN imdb_rating >= 8.0 THEN 'Very Good'
+              WHEN imdb_rating >= 7.5 THEN 'Good'
+              ELSE 'Average' END AS rating_category,
+         CASE WHEN coalesce(box_office_millions, 0) >= 1000 THEN 'Blockbuster'
+              WHEN coalesce(box_office_millions, 0) >= 500 THEN 'Major Hit'
+              WHEN coalesce(box_office_millions, 0) >= 100 THEN 'Hit'
+              WHEN coalesce(box_office_millions, 0) > 0 THEN 'Modest'
+              ELSE 'Unknown' END AS box_office_category,
+         CASE WHEN coalesce(oscars_won, 0) >= 5 THEN 'Oscar Winner (5+)'
+              WHEN coalesce(oscars_won, 0) >= 3 THEN 'Oscar Winner (3-4)'
+              WHEN coalesce(oscars_won, 0) >= 1 THEN 'Oscar Winner (1-2)'
+              ELSE 'No Oscar' END AS oscar_category,
+         CAST(floor(release_year / 10) * 10 AS BIGINT) AS decade,
+         CASE WHEN release_year >= 2010 THEN 'Modern Era (2010s+)'
+              WHEN release_year >= 2000 THEN '2000s'
+              WHEN release_year >= 1990 THEN '1990s'
+              WHEN release_year >= 1980 THEN '1980s'
+              WHEN release_year >= 1970 THEN '1970s'
+              WHEN release_year >= 1960 THEN '1960s'
+              WHEN release_year >= 1950 THEN '1950s'
+              WHEN release_year >= 1940 THEN '1940s'
+              WHEN release_year >= 1930 THEN '1930s'
+              ELSE 'Classic Era (<1930)' END AS era,
+         CASE WHEN coalesce(runtime_mins, 0) >= 180 THEN 'Epic (3+ hours)'
+              WHEN coalesce(runtime_mins, 0) >= 150 THEN 'Long (2.5-3 hours)'
+              WHEN coalesce(runtime_mins, 0) >= 120 THEN 'Standard (2-2.5 hours)'
+              WHEN coalesce(runtime_mins, 0) >= 90 THEN 'Short (1.5-2 hours)'
+              WHEN coalesce(runtime_mins, 0) > 0 THEN 'Very Short (<1.5 hours)'
+              ELSE 'Unknown' END AS runtime_category,
+         loaded_at,
+         director_raw
+  FROM cleaned
+),
+fact AS (
+  SELECT movie_id, release_year AS time_id, movie_title, release_year, decade, imdb_rating,
+         rotten_tomatoes_pct, metacritic_score,
+         (imdb_rating * 10 + rotten_tomatoes_pct + metacritic_score) / 3.0 AS avg_rating_normalized,
+         box_office_millions, oscars_won, runtime_mins,
+         CASE WHEN runtime_mins > 0 THEN box_office_millions / runtime_mins END AS revenue_per_minute,
+         CASE WHEN oscars_won > 0 THEN box_office_millions / oscars_won END AS box_office_per_oscar,
+         CAST((imdb_rating IS NOT NULL)::INT + (rotten_tomatoes_pct IS NOT NULL)::INT
+              + (metacritic_score IS NOT NULL)::INT AS INT) AS rating_sources_count,
+         CASE WHEN imdb_rating >= 9.0 THEN 1 ELSE 0 END AS is_masterpiece,
+         CASE WHEN box_office_millions >= 1000 THEN 1 ELSE 0 END AS is_blockbuster,
+         CASE WHEN oscars_won > 0 THEN 1 ELSE 0 END AS has_oscars,
+         CAST(40 + 20 * ((imdb_rating IS NOT NULL)::INT + (rotten_tomatoes_pct IS NOT NULL)::INT
+              + (metacritic_score IS NOT NULL)::INT) AS DOUBLE) AS data_quality_score,
+         genres_raw, actors_raw, country_list, language_list, director, director_raw, rating_category,
+         oscar_category
+  FROM enriched
+)
+"""
+
+STG_MOVIES_CLEANED_SQL = f"WITH {STAGING_SQL_CTES} SELECT * FROM cleaned"
+STG_MOVIES_ENRICHED_SQL = f"WITH {STAGING_SQL_CTES} SELECT * EXCLUDE (director_raw) FROM enriched"
+REQUIRED_FIELD_REJECTS_SQL = """
+SELECT *, concat_ws(',', CASE WHEN rank IS NULL THEN 'rank' END, CASE WHEN title IS NULL THEN 'title' END,
+                        CASE WHEN year IS NULL THEN 'year' END) AS missing
+FROM film_feed WHERE rank IS NULL OR title IS NULL OR year IS NULL
+"""

@@ -71,3 +71,32 @@ def upload_volume_by_day(upload_log: DataFrame) -> DataFrame:
         F.sum("file_size").cast("bigint").alias("bytes"),
         F.count_distinct("s3_key").alias("keys"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Independent DuckDB statements over ``upload_log`` and ``landed_objects`` views.
+
+RECONCILE_UPLOADS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM upload_log),
+last AS (SELECT s3_key, count(DISTINCT upload_id) AS uploads,
+                arg_max(upload_id, (CAST(upload_timestamp AS TIMESTAMP), upload_id)) AS upload_id,
+                arg_max(file_size, (CAST(upload_timestamp AS TIMESTAMP), upload_id)) AS file_size
+         FROM u GROUP BY s3_key)
+SELECT l.s3_key, uploads, upload_id, file_size, o.size_bytes AS landed_size,
+       CASE WHEN o.size_bytes IS NULL THEN 'MISSING' WHEN o.size_bytes = file_size THEN 'MATCH'
+            ELSE 'MISMATCH' END AS status
+FROM last l LEFT JOIN landed_objects o ON o.object_key = l.s3_key"""
+
+LANDED_FILE_INVENTORY_SQL = """
+SELECT object_key, size_bytes, size_bytes / 1024.0 AS size_kb, last_modified FROM landed_objects
+WHERE starts_with(object_key, 'raw/') AND NOT ends_with(object_key, '/')"""
+
+UNLOGGED_LANDED_OBJECTS_SQL = """
+SELECT object_key, size_bytes, last_modified FROM landed_objects
+WHERE NOT ends_with(object_key, '/') AND object_key NOT IN (SELECT s3_key FROM upload_log)"""
+
+UPLOAD_VOLUME_BY_DAY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM upload_log)
+SELECT CAST(CAST(upload_timestamp AS TIMESTAMP) AS DATE) AS upload_date, count(DISTINCT upload_id) AS uploads,
+       CAST(sum(file_size) AS BIGINT) AS bytes, count(DISTINCT s3_key) AS keys
+FROM u GROUP BY 1"""
