@@ -29,9 +29,10 @@ _UNQUOTED = r'[^,"][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
 # A whole line that follows the grammar.
 WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
-# A separator: a comma followed by an even number of quotes up to the line end.
-# On a well-formed line these are exactly the commas outside quoted fields.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*+[^"]*+$)'
+# One field per match: a quoted field or any run of non-commas, starting at
+# the line start or right after a comma.  On a well-formed line the matches
+# are exactly its fields, empty ones included.
+FIELD_TOKEN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*+)'
 
 # Decimal text accepted in a numeric field: optional sign, digits, optional point and digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -72,7 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = staged.withColumn("_ok", F.col("_text").rlike(WELL_FORMED))
     staged = staged.withColumn(
         "_vals", F.when(F.col("_ok"), F.transform(
-            F.split(F.col("_text"), SEPARATOR, -1), field_value)))
+            F.regexp_extract_all(F.col("_text"), F.lit(FIELD_TOKEN), 1), field_value)))
     vals = F.col("_vals")
     cols = {}
     for i, (name, _t) in enumerate(RAW_FIELDS):
