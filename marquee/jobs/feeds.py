@@ -16,8 +16,9 @@ from marquee.jobs.star import _cleaned, _enriched, _raw
 from marquee.plans import approximate, build, ingest, network, profiling, staging, uploads
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
+from marquee.sources.feed import RAW_SCHEMA
 from marquee.sources.storage import cut_lineage, new_run_id, shared_root
-from marquee.sources.tables import publish_table, read_table
+from marquee.sources.tables import ensure_table, publish_table, read_table
 
 
 def _lines(spark, tables_dir):
@@ -34,6 +35,7 @@ def load_raw_table(spark: SparkSession, lines: DataFrame, root: str, loaded_at=N
     single time.  Returns the published locations and the counts.
     """
     loaded_at = loaded_at or datetime.now()
+    ensure_table(spark, root, "raw", RAW_SCHEMA)
     parsed = cut_lineage(ingest.parsed_lines(lines))
     version = new_run_id()
     raw_path = publish_table(ingest.accepted_rows(parsed, loaded_at), root, "raw", version)

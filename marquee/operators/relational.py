@@ -1,0 +1,95 @@
+"""Small generic relational operators used across the models and reports.
+
+Each is a thin, named composition of DataFrame calls, so models read as the
+steps they perform and the same step is written one way everywhere.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: ``{output: input column or expression}``, in mapping order."""
+    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
+    return df.select(*cols)
+
+
+def count_where(df: DataFrame, cond: Column | None = None, name: str = "n") -> DataFrame:
+    """One row: all rows, or the rows where ``cond`` holds."""
+    agg = F.count("*") if cond is None else F.count_if(cond)
+    return df.agg(agg.cast("bigint").alias(name))
+
+
+def duplicate_count(df: DataFrame, key: str, name: str = "duplicates") -> DataFrame:
+    """Rows minus distinct non-NULL keys; a NULL key counts as a duplicate."""
+    return df.agg((F.count("*") - F.count_distinct(key)).alias(name))
+
+
+def summary_stats(df: DataFrame, col: str, places: int = 2) -> DataFrame:
+    """Minimum, maximum and mean of the non-NULL values, rounded half up."""
+    return df.agg(F.round(F.min(col), places).alias("min"), F.round(F.max(col), places).alias("max"),
+                  F.round(F.avg(col), places).alias("avg"))
+
+
+def having(df: DataFrame, agg: Column, cond) -> DataFrame:
+    """A global aggregate kept only when ``cond(value)`` holds: zero rows or one."""
+    out = df.agg(agg.alias("value"))
+    return out.where(cond(F.col("value")))
+
+
+def out_of_range(col: str, lo, hi) -> Column:
+    """Non-NULL values outside the inclusive range [lo, hi]."""
+    c = F.col(col)
+    return c.isNotNull() & ~c.between(lo, hi)
+
+
+def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Child rows whose key has no parent (NULL keys included), as an anti-join."""
+    keys = parent.select(F.col(pk).alias(fk)).distinct()
+    return child.join(keys, on=fk, how="left_anti")
+
+
+def attach_dimension(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a dimension by key; the caller decides inner or left."""
+    return df.join(dim, on=on, how=how)
+
+
+def aggregate_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Grouped measures ``{name: aggregate expression}``."""
+    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def status_counts(df: DataFrame, key: str, status: str = "status",
+                  values: Sequence[str] = ("PASS", "FAIL")) -> DataFrame:
+    """Per key, how many rows carry each status value."""
+    return df.groupBy(key).agg(*[F.count_if(F.col(status) == v).alias(v.lower()) for v in values])
+
+
+def top_k(df: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` rows with the largest ``by``; a top-k per partition, then one merge."""
+    return df.orderBy(F.desc(by), *[F.asc(c) for c in tie_break]).limit(k)
+
+
+def order_by_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
+    """Sort by a fixed priority of labels; unlisted labels go last."""
+    pos = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(col))
+    return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(labels) + 1)))
+
+
+def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort rows inside each partition, which is what a file writer keeps; no range shuffle."""
+    return df.sortWithinPartitions(*keys)
+
+
+def stack(dfs: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
+    """Bag union of check results after casting each to ``schema`` by name."""
+    cast = [df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) for df in dfs]
+    out = cast[0]
+    for d in cast[1:]:
+        out = out.unionByName(d)
+    return out

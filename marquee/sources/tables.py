@@ -61,6 +61,15 @@ def publish_table(df: DataFrame, root: str, name: str, version: str | None = Non
     return path
 
 
+def ensure_table(spark: SparkSession, root: str, name: str, schema) -> str:
+    """Publish an empty version with ``schema`` if table ``name`` has no committed version."""
+    table = f"{root.rstrip('/')}/{name}"
+    path = latest_version_path(spark, table)
+    if path is None:
+        path = publish_table(spark.createDataFrame([], schema), root, name, "0-empty")
+    return path
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest committed version of table ``name`` under ``root``."""
     path = latest_version_path(spark, f"{root.rstrip('/')}/{name}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from marquee.jobs import feeds, star
@@ -46,10 +44,10 @@ def test_dedup_aggregates_before_the_shuffle(spark, sf0001):
     assert "partial_min" in text
 
 
-def test_scan_prunes_columns(spark, sf0001):
-    df = star.box_office_by_decade(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text
+def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
+    text = plan_text(feeds.load_volume_by_day(spark, sf0001))
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "main_actors" not in read_schema and "country" not in read_schema
-    assert os.path.isdir(sf0001)
+    cleaned = plan_text(star.stg_movies_cleaned(spark, sf0001))
+    pushed = cleaned.split("PushedFilters: ")[1].split("\n")[0]
+    assert "IsNotNull(rank)" in pushed and "IsNotNull(title)" in pushed and "IsNotNull(year)" in pushed
