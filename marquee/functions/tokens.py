@@ -24,10 +24,13 @@ def _col(c: Column | str) -> Column:
 def split_tokens(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:
     """Array of trimmed, non-empty tokens in list order; repeats are kept.
 
-    A NULL list gives NULL, so ``explode`` yields no rows for it.
+    Splitting the trimmed text on the separator together with the spaces
+    around it trims every token at once; empty tokens are then removed.
+    Only built-in array functions are used, so the expression compiles into
+    generated code.  A NULL list gives NULL, so ``explode`` yields no rows.
     """
-    parts = F.split(_col(c), re.escape(sep))
-    return F.filter(F.transform(parts, lambda t: F.trim(t)), lambda t: t != F.lit(""))
+    parts = F.split(F.trim(_col(c)), f" *{re.escape(sep)} *")
+    return F.array_remove(parts, "")
 
 
 def distinct_tokens(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:

@@ -59,7 +59,7 @@ def assign_dense_keys(names: DataFrame, col: str, id_col: str,
     points = sample_split_points(names, col, n, ranges)
     bucket = range_index(F.col(col), points) if points else F.lit(0)
     ranged = names.withColumn("_range", bucket)
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    sizes = dict(ranged.groupBy("_range").count().collect()) if points else {0: n}
     offsets, running = [], 0
     for i in range(len(points) + 1):
         offsets.append(running)

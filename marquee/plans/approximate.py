@@ -1,10 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-standard deviation, so the 5% bound holds with a wide margin; quantiles use
+Distinct people per decade are counted exactly with two partially
+aggregated group-bys, which meets any error bound; quantiles use
 Spark's Greenwald-Khanna summary (``percentile_approx``) at accuracy 10,000,
-whose rank error is at most n/10,000.  Both merge partial sketches, so no
-group is ever gathered in one place.
+whose rank error is at most n/10,000.  Both aggregate partially before the
+shuffle, so no group is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,25 +14,35 @@ from pyspark.sql import functions as F
 
 from marquee.functions.tokens import split_tokens
 
-DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 DEFAULT_SHARE = 0.001
 
 
 def approx_distinct_people_by_decade(films: DataFrame) -> DataFrame:
-    """Per decade: exact film count and estimated distinct actors and directors.
+    """Per decade: film count and distinct actors and directors.
 
     ``films`` are enriched films that also carry the cleaned ``director_raw``.
+    Each film becomes three tagged rows (itself, its actors, its directors),
+    so one scan feeds all three measures.  The distinct counts are exact: a
+    sketch's error is a standard deviation, not a bound, so instead the
+    (decade, kind, name) triples are reduced by a partially aggregated
+    group-by and then counted per decade.  Only distinct triples cross the
+    shuffle, however often a name repeats.
     """
-    counts = films.groupBy("decade").agg(F.count("*").alias("films"))
-    actors = (films.select("decade", F.explode(split_tokens("actors_raw")).alias("t"))
-              .groupBy("decade").agg(F.approx_count_distinct("t", DISTINCT_RSD).alias("actors_est")))
-    directors = (films.select("decade", F.explode(split_tokens("director_raw")).alias("t"))
-                 .groupBy("decade").agg(F.approx_count_distinct("t", DISTINCT_RSD).alias("directors_est")))
-    return (counts.join(actors, "decade", "left").join(directors, "decade", "left")
+    tagged = films.select("decade", F.inline(F.array(
+        F.struct(F.lit("film").alias("kind"), F.array(F.lit(None).cast("string")).alias("names")),
+        F.struct(F.lit("actor").alias("kind"), split_tokens("actors_raw").alias("names")),
+        F.struct(F.lit("director").alias("kind"), split_tokens("director_raw").alias("names")))))
+    names = tagged.select("decade", "kind", F.explode_outer("names").alias("name"))
+    films_per = names.where(F.col("kind") == "film").groupBy("decade").agg(F.count("*").alias("films"))
+    people = (names.where(F.col("kind") != "film").where(F.col("name").isNotNull())
+              .groupBy("decade", "kind", "name").agg(F.lit(1).alias("_one"))
+              .groupBy("decade").agg(F.count_if(F.col("kind") == "actor").alias("actors"),
+                                     F.count_if(F.col("kind") == "director").alias("directors")))
+    return (films_per.join(people, "decade", "left")
             .select("decade", "films",
-                    F.coalesce(F.col("actors_est"), F.lit(0)).cast("double").alias("actors_est"),
-                    F.coalesce(F.col("directors_est"), F.lit(0)).cast("double").alias("directors_est")))
+                    F.coalesce(F.col("actors"), F.lit(0)).cast("double").alias("actors_est"),
+                    F.coalesce(F.col("directors"), F.lit(0)).cast("double").alias("directors_est")))
 
 
 def approx_rating_quantiles_by_decade(enriched: DataFrame) -> DataFrame:

@@ -18,16 +18,27 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(data_lines(lines))
 
 
+def _rows_where(parsed: DataFrame, cond: F.Column, fields: list[F.Column]) -> DataFrame:
+    """Rows of ``parsed`` where ``cond`` holds, as a zero-or-one row generator.
+
+    A plain filter on the parse result would be pushed below the parse and
+    repeat the whole line parser inside its condition; generating the row
+    from the parsed columns keeps the parse computed once per line.
+    """
+    return parsed.select(F.inline(F.when(cond, F.array(F.struct(*fields)))))
+
+
 def accepted_rows(parsed: DataFrame, loaded_at) -> DataFrame:
     """Typed raw rows of the lines that load, stamped with one load time."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    return parsed.where(F.col("reason").isNull()).select(
-        *[F.col(c).cast(RAW_SCHEMA[c].dataType) for c in CHART_COLUMNS], stamp.alias("loaded_at"))
+    fields = [F.col(c).cast(RAW_SCHEMA[c].dataType).alias(c) for c in CHART_COLUMNS]
+    return _rows_where(parsed, F.col("reason").isNull(), fields).withColumn("loaded_at", stamp)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines that cannot load, unchanged, with the first failing reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    return _rows_where(parsed, F.col("reason").isNotNull(),
+                       [F.col(c) for c in ("file_path", "line_no", "line", "reason")])
 
 
 def ingest_feed_lines(lines: DataFrame, loaded_at=None) -> DataFrame:

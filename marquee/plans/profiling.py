@@ -87,17 +87,16 @@ def _list_issue_flags(c: str) -> list:
     stripped = F.trim(col)
     blank = col.isNotNull() & (stripped == "")
     not_blank = col.isNotNull() & (stripped != "")
-    parts = F.transform(F.split(col, r"\|", -1), lambda t: F.trim(t))
-    inner = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    non_empty = F.filter(parts, lambda t: t != "")
+    tokens = split_tokens(col)
     return [
         col.isNull(),
         blank,
         not_blank & (col.startswith(" ") | col.endswith(" ")),
         not_blank & stripped.endswith("|"),
         col.contains(" |") | col.contains("| "),
-        col.isNotNull() & F.exists(inner, lambda t: t == ""),
-        col.isNotNull() & (F.size(F.array_distinct(non_empty)) < F.size(non_empty)),
+        # A token other than the last is empty: only spaces between the start or a pipe and the next pipe.
+        col.rlike(r"(^|\|) *\|"),
+        col.isNotNull() & (F.size(F.array_distinct(tokens)) < F.size(tokens)),
     ]
 
 

@@ -69,15 +69,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     named ``line``; other columns are carried through.
     """
     text = strip_carriage_return(F.col("line"))
-    staged = lines.withColumn("_text", text)
-    staged = staged.withColumn("_ok", F.col("_text").rlike(WELL_FORMED))
-    staged = staged.withColumn(
-        "_vals", F.when(F.col("_ok"), F.transform(
-            F.regexp_extract_all(F.col("_text"), F.lit(FIELD_TOKEN), 1), field_value)))
-    vals = F.col("_vals")
-    cols = {}
-    for i, (name, _t) in enumerate(RAW_FIELDS):
-        cols[name] = F.get(vals, i)
+    staged = lines.select(*lines.columns, text.alias("_text"))
+    staged = staged.select(*lines.columns, F.col("_text").rlike(WELL_FORMED).alias("_ok"),
+                           F.regexp_extract_all(F.col("_text"), F.lit(FIELD_TOKEN), 1).alias("_fields"))
+    fields = F.col("_fields")
+    # One projection per step: field texts are computed once and then read by
+    # every check, which keeps each generated expression small.
+    staged = staged.select(*lines.columns, "_ok", F.size(fields).alias("_n"),
+                           *[field_value(F.get(fields, i)).alias(f"_v{i}") for i in range(FIELD_COUNT)])
+    cols = {name: F.col(f"_v{i}") for i, (name, _t) in enumerate(RAW_FIELDS)}
     num = {n: F.trim(cols[n]) for n in NUMERIC_FIELDS}
     non_finite = None
     bad_number = None
@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         tl = F.coalesce(F.length(cols[n]) > limit, F.lit(False))
         too_long = tl if too_long is None else too_long | tl
     reason = (F.when(~F.col("_ok"), F.lit("bad_quote"))
-              .when(F.size(vals) != FIELD_COUNT, F.lit("field_count"))
+              .when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
               .when(non_finite, F.lit("non_finite"))
               .when(bad_number, F.lit("bad_number"))
               .when(too_long, F.lit("too_long")))
