@@ -7,6 +7,7 @@ storage root in a folder of their own for this run.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from marquee.sources.feed import RAW_SCHEMA
 from marquee.sources.storage import cut_lineage, new_run_id, shared_root
 from marquee.sources.tables import ensure_table, publish_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark, tables_dir):
     return sources.feed_lines(spark, tables_dir)
@@ -49,7 +52,9 @@ def load_raw_table(spark: SparkSession, lines: DataFrame, root: str, loaded_at=N
 def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed lines into a freshly published raw table and return it."""
     root = f"{shared_root(spark)}/ingest/{new_run_id()}"
-    load_raw_table(spark, _lines(spark, tables_dir), root)
+    load = load_raw_table(spark, _lines(spark, tables_dir), root)
+    log.info("loaded %d rows into %s, rejected %d lines into %s", load["accepted"], load["raw"],
+             load["rejected"], load["rejects"])
     return read_table(spark, root, "raw")
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics, marts, quality, staging, star
 from marquee.sources.feed import film_feed
-from marquee.sources.storage import cut_lineage
+from marquee.sources.storage import cut_lineage, shared_root
+from marquee.sources.tables import publish_table
+
+
+def publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as a new version of table ``name`` (replacing the previous one) and read it back."""
+    path = publish_table(df, f"{shared_root(spark)}/marts", name, sort_by=star.SORT_KEYS.get(name))
+    return spark.read.parquet(path)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +48,8 @@ def stg_movies_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def required_field_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.required_field_rejects(_raw(spark, tables_dir))
+    """Quarantine raw rows without rank, title or year as a published table."""
+    return publish_mart(spark, "required_field_rejects", staging.required_field_rejects(_raw(spark, tables_dir)))
 
 
 def dedup_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,17 +57,17 @@ def dedup_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _movies(spark, tables_dir)
+    return publish_mart(spark, "dim_movies", _movies(spark, tables_dir))
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_time(_enriched(spark, tables_dir))
+    return publish_mart(spark, "dim_time", marts.dim_time(_enriched(spark, tables_dir)))
 
 
 def _lookup(name):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         cleaned = _cleaned(spark, tables_dir)
-        return marts.lookup_dimension(name, cleaned, staging.stg_movies_enriched(cleaned))
+        return publish_mart(spark, name, marts.lookup_dimension(name, cleaned, staging.stg_movies_enriched(cleaned)))
     job.__name__ = name
     job.__doc__ = f"Lookup dimension {name} with dense keys in name order."
     return job
@@ -79,7 +87,7 @@ def _bridge(name):
         dim_name = marts.BRIDGES[name][2]
         dims = {dim_name: marts.lookup_dimension(dim_name, cleaned, enriched)}
         films = {"dim_movies": marts.dim_movies(enriched), "cleaned": cleaned}
-        return marts.bridge(name, films, dims)
+        return publish_mart(spark, name, marts.bridge(name, films, dims))
     job.__name__ = name
     job.__doc__ = f"Bridge {name}: one row per token occurrence linked to its member."
     return job
@@ -93,7 +101,7 @@ bridge_movie_language = _bridge("bridge_movie_language")
 
 
 def fact_movie_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fact_movie_performance(_movies(spark, tables_dir))
+    return publish_mart(spark, "fact_movie_performance", marts.fact_movie_performance(_movies(spark, tables_dir)))
 
 
 # ------------------------------------------------------------------ analytics
@@ -198,7 +206,7 @@ def assert_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assert_rating_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.assert_rating_consistency(fact_movie_performance(spark, tables_dir))
+    return quality.assert_rating_consistency(marts.fact_movie_performance(_movies(spark, tables_dir)))
 
 
 def out_of_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,16 +217,22 @@ def source_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.source_tests(_raw(spark, tables_dir))
 
 
-def built_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All sixteen models plus the raw table, each materialised once.
+def built_relations(spark: SparkSession, tables_dir: str) -> star.Relations:
+    """The models of the raw table, each materialised once when a check first reads it.
 
-    Test suites read many relations several times; cutting lineage after each
-    model keeps every check from recomputing the whole build.
+    Test suites read several models more than once.  The staging relations
+    and the bridges (a dedup and a join each) are stored once so checks do not
+    recompute them; the other marts are cheap projections of stored rows (the
+    lookup dimensions already store their names), and models no check reads
+    are never built.
     """
-    raw = _raw(spark, tables_dir)
-    tables = star.build(raw, store=lambda _n, df: cut_lineage(df))
-    tables["film_feed"] = raw
-    return tables
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if name in STORED or name in star.BRIDGES else df
+
+    return star.Relations(_raw(spark, tables_dir), store=store)
+
+
+STORED = {"stg_movies_cleaned", "stg_movies_enriched"}
 
 
 def assert_no_orphan_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def language_share_by_decade(enriched: DataFrame) -> DataFrame:
     decade_films = enriched.groupBy("decade").agg(F.count("*").alias("decade_films"))
     per_lang = (enriched.select("decade", F.explode(distinct_tokens("language_list")).alias("language_name"))
                 .groupBy("decade", "language_name").agg(F.count("*").alias("films")))
-    return (per_lang.join(F.broadcast(decade_films), on="decade", how="inner")
+    return (per_lang.join(decade_films, on="decade", how="inner")
             .select("decade", "language_name", "films", "decade_films",
                     (F.col("films") / F.col("decade_films")).alias("share")))
 

@@ -1,14 +1,14 @@
 """Composition of the sixteen models from a raw chart table.
 
-``relations`` returns lazy DataFrames for every model.  ``publish_star``
-writes them in dependency order (staging as views, marts as versioned
-tables) and re-reads each published table for the models downstream of it,
-so later models read stored Parquet instead of recomputing the lineage.
+``build`` makes every model in dependency order and hands each to a
+``store`` callback (publishing it, for example), so later models read what was
+stored instead of recomputing the lineage.  ``Relations`` builds models on
+first use, for checks that need only some of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -61,6 +61,57 @@ def build(raw: DataFrame, run_ts=None, expected_rows: int = quality.DEFAULT_EXPE
     return out
 
 
+class Relations(Mapping):
+    """The models of one raw table, each built on first use and stored once.
+
+    Checks often need a handful of models; building only those (and what they
+    depend on) avoids computing the whole schema.  ``store`` decides how a
+    built model is kept, for example a lineage-cutting checkpoint.
+    """
+
+    def __init__(self, raw: DataFrame, store: Callable[[str, DataFrame], DataFrame],
+                 run_ts=None, expected_rows: int = quality.DEFAULT_EXPECTED_ROWS):
+        self.raw, self.store, self.run_ts, self.expected_rows = raw, store, run_ts, expected_rows
+        self._built: dict[str, DataFrame] = {}
+
+    def _make(self, name: str) -> DataFrame:
+        ts = self.run_ts
+        if name == "film_feed":
+            return self.raw
+        if name == "stg_movies_cleaned":
+            return staging.stg_movies_cleaned(self.raw, ts)
+        if name == "stg_movies_enriched":
+            return staging.stg_movies_enriched(self["stg_movies_cleaned"])
+        if name == "data_quality_report":
+            return quality.data_quality_report(self["stg_movies_cleaned"], self["stg_movies_enriched"],
+                                               self.expected_rows)
+        if name == "dim_movies":
+            return marts.dim_movies(self["stg_movies_enriched"], ts)
+        if name == "dim_time":
+            return marts.dim_time(self["stg_movies_enriched"], ts)
+        if name in marts.LOOKUP_DIMENSIONS:
+            return marts.lookup_dimension(name, self["stg_movies_cleaned"], self["stg_movies_enriched"], ts)
+        if name in marts.BRIDGES:
+            source, _, dim_name, _ = marts.BRIDGES[name]
+            films = {source: self["dim_movies"] if source == "dim_movies" else self["stg_movies_cleaned"]}
+            return marts.bridge(name, films, {dim_name: self[dim_name]}, ts)
+        if name == "fact_movie_performance":
+            return marts.fact_movie_performance(self["dim_movies"], ts)
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            df = self._make(name)
+            self._built[name] = df if name == "film_feed" else self.store(name, df)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(["film_feed"] + ALL_RELATIONS)
+
+    def __len__(self) -> int:
+        return len(ALL_RELATIONS) + 1
+
+
 def movies_with_director_list(raw: DataFrame, run_ts=None) -> DataFrame:
     """``dim_movies`` rows that also carry the cleaned ``director_raw`` list."""
     cleaned = staging.stg_movies_cleaned(raw, run_ts)
