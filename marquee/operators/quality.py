@@ -2,9 +2,10 @@
 
 A test is a small description (relation, column, kind, argument).  All
 row-level tests of one relation (not-null and accepted-values) are evaluated
-in a single aggregate over that relation; each unique test is one partially
-aggregated group-by; each relationship test pre-aggregates the child keys
-before an anti-join with the parent keys.  Results are one row per test:
+in a single aggregate over that relation; all unique tests of a relation share
+one partially aggregated group-by on (test, value); all relationship tests
+that point at one parent key pre-aggregate their child keys and share one
+anti-join with that parent.  Results are one row per test:
 ``relation, column_name, test, failures, status``.
 """
 
@@ -66,52 +67,86 @@ def relationship_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str)
     return keys.join(parents, on="_k", how="left_anti")
 
 
-def _row_level_results(df: DataFrame, relation: str, tests: list[DataTest]) -> DataFrame:
+def _result_rows(totals: DataFrame, tests: list[DataTest], seqs: list[int]) -> DataFrame:
+    """Turn a one-row frame of failure counts ``f0..fn`` into one result row per test."""
+    rows = F.array(*[
+        F.struct(F.lit(t.relation).alias("relation"), F.lit(t.column).cast("string").alias("column_name"),
+                 F.lit(t.kind).alias("test"), F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failures"),
+                 F.lit(seq).alias("seq"))
+        for i, (t, seq) in enumerate(zip(tests, seqs))])
+    return totals.select(F.inline(rows))
+
+
+def _row_level_results(df: DataFrame, tests: list[DataTest], seqs: list[int]) -> DataFrame:
+    """All not-null and accepted-values tests of one relation in one aggregate pass."""
     aggs = []
     for i, t in enumerate(tests):
         c = F.col(t.column)
-        if t.kind == "not_null":
-            cond = c.isNull()
-        else:
-            cond = c.isNotNull() & ~c.isin(list(t.values))
+        cond = c.isNull() if t.kind == "not_null" else c.isNotNull() & ~c.isin(list(t.values))
         aggs.append(F.count_if(cond).alias(f"f{i}"))
-    totals = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("seq"), F.lit(t.column).alias("column_name"), F.lit(t.kind).alias("test"),
-                 F.col(f"f{i}").cast("bigint").alias("failures"))
-        for i, t in enumerate(tests)])
-    return totals.select(F.inline(rows)).select(
-        F.lit(relation).alias("relation"), "column_name", "test", "failures", "seq")
+    return _result_rows(df.agg(*aggs), tests, seqs)
 
 
-def evaluate(tests: Sequence[DataTest], tables: dict[str, DataFrame],
-             assertions: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Evaluate ``tests`` against ``tables`` and return one result row per test, in order."""
-    parts: list[DataFrame] = []
-    order = {t: i for i, t in enumerate(tests)}
-    by_relation: dict[str, list[DataTest]] = {}
-    for t in tests:
+def _unique_results(df: DataFrame, tests: list[DataTest], seqs: list[int]) -> DataFrame:
+    """All unique tests of one relation with one shuffle: (test, value) pairs counted together."""
+    tagged = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("t"), F.col(t.column).cast("string").alias("v")) for i, t in enumerate(tests)])))
+    repeated = (tagged.where(F.col("v").isNotNull()).groupBy("t", "v").agg(F.count("*").alias("n"))
+                .where(F.col("n") > 1))
+    totals = repeated.agg(*[F.count_if(F.col("t") == i).alias(f"f{i}") for i in range(len(tests))])
+    return _result_rows(totals, tests, seqs)
+
+
+def _relationship_results(tables, parent: tuple[str, str], tests: list[DataTest], seqs: list[int]) -> DataFrame:
+    """All relationship tests sharing one parent key, with a single anti-join against it.
+
+    Each child's keys are aggregated first, so only distinct keys (with their
+    row counts) reach the join.
+    """
+    prel, pcol = parent
+    key_type = tables[prel].schema[pcol].dataType
+    keys = None
+    for i, t in enumerate(tests):
+        part = (tables[t.relation].where(F.col(t.column).isNotNull())
+                .groupBy(F.col(t.column).cast(key_type).alias("_k")).agg(F.count("*").alias("n"))
+                .withColumn("t", F.lit(i)))
+        keys = part if keys is None else keys.unionByName(part)
+    parents = tables[prel].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    orphans = keys.join(parents, on="_k", how="left_anti")
+    totals = orphans.agg(*[F.sum(F.when(F.col("t") == i, F.col("n"))).alias(f"f{i}") for i in range(len(tests))])
+    return _result_rows(totals, tests, seqs)
+
+
+def evaluate(tests: Sequence[DataTest], tables, assertions: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Evaluate ``tests`` against ``tables`` and return one result row per test, in order.
+
+    Tests are grouped so that each relation is scanned once for its row-level
+    tests and once for its unique tests, and each parent key is joined once for
+    all the relationship tests that point at it.
+    """
+    groups: dict[tuple, list[tuple[DataTest, int]]] = {}
+    for seq, t in enumerate(tests):
         if t.kind in ("not_null", "accepted_values"):
-            by_relation.setdefault(t.relation, []).append(t)
-    for relation, ts in by_relation.items():
-        part = _row_level_results(tables[relation], relation, ts)
-        seq_map = F.element_at(F.array(*[F.lit(order[t]) for t in ts]), F.col("seq") + 1)
-        parts.append(part.withColumn("seq", seq_map))
-    for t in tests:
-        if t.kind == "unique":
-            v = unique_violations(tables[t.relation], t.column)
-            failures = v.agg(F.count("*").alias("failures"))
+            key = ("row", t.relation)
+        elif t.kind == "unique":
+            key = ("unique", t.relation)
         elif t.kind == "relationships":
-            prel, pcol = t.parent
-            v = relationship_orphans(tables[t.relation], t.column, tables[prel], pcol)
-            failures = v.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-        elif t.kind == "assertion":
-            failures = (assertions or {})[t.relation].agg(F.count("*").alias("failures"))
+            key = ("relationships", t.parent)
+        else:
+            key = ("assertion", t.relation)
+        groups.setdefault(key, []).append((t, seq))
+    parts: list[DataFrame] = []
+    for (kind, target), members in groups.items():
+        ts, seqs = [m[0] for m in members], [m[1] for m in members]
+        if kind == "row":
+            parts.append(_row_level_results(tables[target], ts, seqs))
+        elif kind == "unique":
+            parts.append(_unique_results(tables[target], ts, seqs))
+        elif kind == "relationships":
+            parts.append(_relationship_results(tables, target, ts, seqs))
         else:
-            continue
-        parts.append(failures.select(
-            F.lit(t.relation).alias("relation"), F.lit(t.column).cast("string").alias("column_name"),
-            F.lit(t.kind).alias("test"), F.col("failures").cast("bigint"), F.lit(order[t]).alias("seq")))
+            totals = (assertions or {})[target].agg(F.count("*").alias("f0"))
+            parts.append(_result_rows(totals, ts, seqs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

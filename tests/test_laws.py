@@ -141,3 +141,58 @@ def test_gap_top_and_box_office_top(spark, folder):
     top = sorted((r.box_office_millions for r in fact), reverse=True)[:10]
     got = [r.box_office_millions for r in star.top_movies_by_box_office(spark, d).collect()]
     assert got == top
+
+
+def test_key_and_value_suites_pass_on_built_tables(spark, sf001):
+    mk = feeds_or_star("mart_key_tests")(spark, sf001).collect()
+    assert len(mk) == 26 and all(r.status == "PASS" for r in mk)
+    rel = feeds_or_star("relationship_failures")(spark, sf001).collect()
+    assert len(rel) == 13 and all(r.status == "PASS" and r.parent for r in rel)
+    av = feeds_or_star("accepted_values_failures")(spark, sf001).collect()
+    assert len(av) == 7 and all(r.status == "PASS" for r in av)
+    assert feeds_or_star("assert_no_orphan_bridges")(spark, sf001).count() == 0
+
+
+def test_all_declared_tests(spark, sf001):
+    res = {(r.relation, r.column_name, r.test): r for r in star.run_data_tests(spark, sf001).collect()}
+    assert len(res) == 97
+    raw = spark.read.parquet(os.path.join(sf001, "film_feed.parquet"))
+    assert res[("film_feed", "rank", "not_null")].failures == raw.where("rank is null").count()
+    assert res[("assert_movie_count", None, "assertion")].status == "FAIL"
+    assert res[("assert_rating_consistency", None, "assertion")].status == "PASS"
+    marts = [r for k, r in res.items() if k[0].startswith(("dim_", "bridge_", "fact_"))]
+    assert marts and all(r.status == "PASS" for r in marts)
+
+
+def test_duplicate_bridge_links_brute_force(spark, sf001):
+    got = {(r.bridge_table, r.movie_id, r.member_id): r.links
+           for r in star.duplicate_bridge_links(spark, sf001).collect()}
+    expected = {}
+    for name, id_col in [("bridge_movie_genre", "genre_id"), ("bridge_movie_language", "language_id")]:
+        counts = Counter((r.movie_id, r[id_col]) for r in getattr(star, name)(spark, sf001).collect())
+        expected.update({(name, m, i): c for (m, i), c in counts.items() if c > 1})
+    assert {k: v for k, v in got.items() if k[0] in ("bridge_movie_genre", "bridge_movie_language")} == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_file_summary_brute_force(spark, folder):
+    d = tables(folder)
+    lines = spark.read.parquet(os.path.join(d, "feed_lines.parquet")).collect()
+    header = ("Rank,Title,Year,Genre(s),Director,Main Actor(s),Country,IMDb Rating,Rotten Tomatoes %,"
+              "Runtime (mins),Language,Oscars Won,Box Office ($M),Metacritic Score")
+    per_file = defaultdict(lambda: [0, False])
+    for r in lines:
+        f = per_file[r.file_path]
+        if r.line_no > 1:
+            f[0] += 1
+        elif r.line_no == 1:
+            t = r.line[1:] if r.line.startswith("\ufeff") else r.line
+            t = t[:-1] if t.endswith("\r") else t
+            f[1] = t == header
+    got = {r.file_path: (r.data_lines, r.header_ok, r.accepted + r.rejected)
+           for r in feeds.ingest_file_summary(spark, d).collect()}
+    assert got == {k: (v[0], v[1], v[0]) for k, v in per_file.items()}
+
+
+def feeds_or_star(name):
+    return getattr(star, name, None) or getattr(feeds, name)
