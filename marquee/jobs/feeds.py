@@ -187,3 +187,8 @@ def incremental_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = f"{shared_root(spark)}/incremental/{new_run_id()}"
     return incremental_upsert(spark, _raw(spark, tables_dir), root)
+
+
+def rating_drift_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily load, rating level, spread and out-of-range share of the delivered rows."""
+    return profiling.rating_drift_by_load(_raw(spark, tables_dir))

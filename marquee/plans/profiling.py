@@ -141,3 +141,29 @@ t AS (SELECT DISTINCT movie_title, release_year,
 SELECT lower(name) AS folded_name, list_sort(list_distinct(list(name))) AS spellings,
        count(DISTINCT (movie_title, release_year)) AS films
 FROM t GROUP BY 1 HAVING count(DISTINCT name) >= 2"""
+
+
+def rating_drift_by_load(raw: DataFrame) -> DataFrame:
+    """Per daily load: rows, mean and spread of audience and critic ratings, out-of-range share.
+
+    A load whose ratings move away from the others, or that brings many
+    out-of-range values, points at a feed problem before it reaches the marts.
+    """
+    imdb, rt = F.col("imdb_rating"), F.col("rotten_tomatoes_pct").cast("double")
+    bad = (imdb.isNotNull() & ((imdb < 0) | (imdb > 10))) | (rt.isNotNull() & ((rt < 0) | (rt > 100)))
+    return raw.groupBy("loaded_at").agg(
+        F.count("*").alias("rows"),
+        F.avg(imdb).alias("avg_imdb"),
+        F.stddev_samp(imdb).alias("stddev_imdb"),
+        F.avg(rt).alias("avg_rotten_tomatoes"),
+        F.stddev_samp(rt).alias("stddev_rotten_tomatoes"),
+        (F.count_if(bad) / F.count("*")).alias("out_of_range_share"),
+    )
+
+
+RATING_DRIFT_BY_LOAD_SQL = """
+SELECT loaded_at, count(*) AS rows, avg(imdb_rating) AS avg_imdb, stddev_samp(imdb_rating) AS stddev_imdb,
+       avg(rotten_tomatoes_pct) AS avg_rotten_tomatoes, stddev_samp(rotten_tomatoes_pct) AS stddev_rotten_tomatoes,
+       count(*) FILTER (WHERE (imdb_rating < 0 OR imdb_rating > 10)
+                          OR (rotten_tomatoes_pct < 0 OR rotten_tomatoes_pct > 100)) / count(*) AS out_of_range_share
+FROM film_feed GROUP BY loaded_at"""

@@ -52,6 +52,7 @@ CASES = [
     ("unstripped_dup_markers", feeds.unstripped_dup_markers, P.UNSTRIPPED_DUP_MARKERS_SQL, False),
     ("column_profile", feeds.column_profile, P.COLUMN_PROFILE_SQL, False),
     ("case_variant_directors", feeds.case_variant_directors, P.CASE_VARIANT_DIRECTORS_SQL, False),
+    ("rating_drift_by_load", feeds.rating_drift_by_load, P.RATING_DRIFT_BY_LOAD_SQL, False),
     ("reconcile_uploads", feeds.reconcile_uploads, U.RECONCILE_UPLOADS_SQL, False),
     ("landed_file_inventory", feeds.landed_file_inventory, U.LANDED_FILE_INVENTORY_SQL, False),
     ("unlogged_landed_objects", feeds.unlogged_landed_objects, U.UNLOGGED_LANDED_OBJECTS_SQL, False),
