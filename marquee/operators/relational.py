@@ -93,3 +93,10 @@ def stack(dfs: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
     for d in cast[1:]:
         out = out.unionByName(d)
     return out
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULL in the named columns with their defaults, keeping column order and types."""
+    return df.select(*[
+        F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c) if c in defaults
+        else F.col(c) for c in df.columns])

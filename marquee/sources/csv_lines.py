@@ -112,3 +112,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _to_bigint(c: Column) -> Column:
     """Decimal text rounded half away from zero to a BIGINT; NULL if it does not fit."""
     return F.round(c.try_cast("decimal(38,18)"), 0).try_cast("bigint")
+
+
+def read_landed_lines(spark, path: str, header: str) -> DataFrame:
+    """Physical lines of landed CSV files as ``file_path, line_no, line``.
+
+    The text source splits large files across tasks and does not number
+    lines, so a header is recognised by its text: a line equal to ``header``
+    (after one leading byte-order mark and one trailing carriage return are
+    removed) gets ``line_no`` 1 and every other line ``line_no`` 2, which is
+    all the parser needs to tell headers from data lines.
+    """
+    text = spark.read.text(path)
+    line = F.col("value")
+    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2), F.length(line))).otherwise(line)
+    is_header = strip_carriage_return(no_bom) == F.lit(header)
+    return text.select(F.col("_metadata.file_path").alias("file_path"),
+                       F.when(is_header, F.lit(1)).otherwise(F.lit(2)).cast("bigint").alias("line_no"),
+                       line.alias("line"))

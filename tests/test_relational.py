@@ -1,0 +1,56 @@
+"""Generic relational helpers and reading landed files back."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marquee.operators import relational as R
+from marquee.plans import ingest
+from marquee.sources.csv_lines import read_landed_lines
+from marquee.sources.feed import CHART_COLUMNS, CHART_HEADER
+from marquee.sources.landing import land
+
+
+def test_helpers(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, None, 5.0), (2, "b", 11.0), (None, "c", -1.0)],
+                               "k bigint, s string, x double")
+    assert R.project(df, {"key": "k"}).columns == ["key"]
+    assert R.count_where(df).first()[0] == 4 and R.count_where(df, F.col("x") > 0).first()[0] == 2
+    assert R.duplicate_count(df, "k").first()[0] == 2
+    stats = R.summary_stats(df, "x").first()
+    assert (stats["min"], stats["max"], stats["avg"]) == (-1.0, 11.0, 5.0)
+    assert R.having(df, F.count("*"), lambda v: v != 4).count() == 0
+    assert df.where(R.out_of_range("x", 0, 10)).count() == 2
+    parent = spark.createDataFrame([(1,)], "k bigint")
+    assert R.orphans(df, "k", parent, "k").count() == 3
+    filled = R.fill_defaults(df, {"s": "Unknown", "x": 0})
+    assert filled.where("s is null or x is null").count() == 0 and filled.dtypes == df.dtypes
+    top = R.top_k(df.where("x is not null"), "x", 2, ["k"]).collect()
+    assert [r.x for r in top] == [11.0, 5.0]
+    labels = spark.createDataFrame([("B",), ("Z",), ("A",)], "c string")
+    assert [r.c for r in R.order_by_labels(labels, "c", ["A", "B"]).collect()] == ["A", "B", "Z"]
+    counts = R.status_counts(spark.createDataFrame([("x", "PASS"), ("x", "FAIL"), ("y", "PASS")],
+                                                   "cat string, status string"), "cat")
+    assert sorted(tuple(r) for r in counts.collect()) == [("x", 1, 1), ("y", 1, 0)]
+    schema = T.StructType([T.StructField("v", T.DoubleType())])
+    stacked = R.stack([spark.createDataFrame([(1,)], "v int"), spark.createDataFrame([(2.5,)], "v double")], schema)
+    assert [r.v for r in stacked.collect()] == [1.0, 2.5]
+    agg = R.aggregate_by(df, ["k"], {"n": F.count("*")})
+    assert dict((r.k, r.n) for r in agg.collect())[2] == 2
+
+
+def test_read_landed_files_back(spark, sf0001, scratch):
+    raw = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
+    location = land(raw, scratch)
+    lines = read_landed_lines(spark, location, CHART_HEADER)
+    back = ingest.ingest_feed_lines(lines).drop("loaded_at")
+
+    def norm(c):
+        return F.when(~F.col(c).isin("", "NULL", "null"), F.col(c)) if dict(raw.dtypes)[c] == "string" else F.col(c)
+
+    expected = raw.select(*[norm(c).alias(c) for c in CHART_COLUMNS])
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    assert ingest.feed_line_rejects(lines).count() == 0
