@@ -59,14 +59,17 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that cannot load, with the first failing reason."""
     return ingest.feed_line_rejects(_lines(spark, tables_dir))
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded, rejected and data line counts of the landed lines."""
     return ingest.load_audit(_lines(spark, tables_dir))
 
 
 def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: header validity and loaded and rejected line counts."""
     return ingest.ingest_file_summary(_lines(spark, tables_dir))
 
 
@@ -81,73 +84,89 @@ def land_feed_csv(spark: SparkSession, tables_dir: str, add_timestamp: bool = Fa
 # ------------------------------------------------------------------ uploads and listing
 
 def reconcile_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each uploaded key's latest logged size against the bucket listing."""
     return uploads.reconcile_uploads(sources.upload_log(spark, tables_dir), sources.landed_objects(spark, tables_dir))
 
 
 def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed files under the landing prefix with sizes in kilobytes, folder markers left out."""
     return uploads.landed_file_inventory(sources.landed_objects(spark, tables_dir))
 
 
 def unlogged_landed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed files that no logged upload wrote."""
     return uploads.unlogged_landed_objects(sources.landed_objects(spark, tables_dir),
                                            sources.upload_log(spark, tables_dir))
 
 
 def upload_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, bytes and keys per upload date, each upload counted once."""
     return uploads.upload_volume_by_day(sources.upload_log(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ profiles
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count, nulls, minimum, maximum and mean of each measure of the cleaned films."""
     return profiling.column_profile(_cleaned(spark, tables_dir))
 
 
 def null_rates_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null rate of every chart field in every daily load."""
     return profiling.null_rates_by_load(_raw(spark, tables_dir))
 
 
 def load_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct ranks and rows missing required fields per load date."""
     return profiling.load_volume_by_day(_raw(spark, tables_dir))
 
 
 def case_variant_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Director names written in more than one letter case."""
     return profiling.case_variant_directors(_cleaned(spark, tables_dir))
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films of one year whose titles differ only by case, spacing or leftover duplicate markers."""
     return profiling.near_duplicate_titles(_cleaned(spark, tables_dir))
 
 
 def unstripped_dup_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned films whose titles still carry a duplicate marker in another form."""
     return profiling.unstripped_dup_markers(_cleaned(spark, tables_dir))
 
 
 def list_hygiene_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with each kind of blemish in each list field."""
     return profiling.list_hygiene_issues(_raw(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ approximate and graphs
 
 def approx_distinct_people_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films and distinct actors and directors per release decade."""
     cleaned = _cleaned(spark, tables_dir)
     films = staging.stg_movies_enriched(cleaned, keep=["director_raw"])
     return approximate.approx_distinct_people_by_decade(films)
 
 
 def approx_rating_quantiles_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile rating per decade."""
     return approximate.approx_rating_quantiles_by_decade(_enriched(spark, tables_dir))
 
 
 def approx_top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actors on at least a given share of all films, with film counts."""
     return approximate.frequent_actors(_cleaned(spark, tables_dir))
 
 
 def actor_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the actor co-appearance graph."""
     return network.actor_collaboration_components(_cleaned(spark, tables_dir))
 
 
 def person_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degrees of separation of every person from the busiest director."""
     return network.person_separation(_cleaned(spark, tables_dir))
 
 

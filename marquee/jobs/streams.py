@@ -21,6 +21,7 @@ def _run_root(spark: SparkSession, name: str) -> str:
 
 
 def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest landed lines as a stream into the raw table and the quarantine, then return the raw table."""
     root = _run_root(spark, "ingest")
     lines = fs.read_stream(spark, tables_dir, FEED_LINES_SCHEMA, "feed_lines.parquet")
     fs.stream_ingest(lines, f"{root}/raw", f"{root}/raw_rejects", f"{root}/_checkpoints")
@@ -28,6 +29,7 @@ def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_feed_to_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the cleaned films from the raw table read as a stream, then return them."""
     root = _run_root(spark, "cleaned")
     raw = fs.read_stream(spark, tables_dir, RAW_SCHEMA, "film_feed.parquet")
     fs.stream_cleaned(raw, f"{root}/stg_movies_cleaned", f"{root}/_checkpoint")
@@ -36,6 +38,7 @@ def stream_feed_to_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_load_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep per-date row counts of the raw table read as a stream, then return them."""
     root = _run_root(spark, "load_volume")
     raw = fs.read_stream(spark, tables_dir, RAW_SCHEMA, "film_feed.parquet")
     fs.stream_load_volume(raw, f"{root}/load_volume", f"{root}/_checkpoint")
