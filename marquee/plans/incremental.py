@@ -71,7 +71,8 @@ def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
     """
     versions = f"{table_path}/versions"
     done = committed_versions(spark, versions)
-    current = spark.read.parquet(f"{versions}/{done[-1]}") if done else None
+    schema = staging.normalized(raw).schema
+    current = spark.read.schema(schema).parquet(f"{versions}/{done[-1]}") if done else None
     last_seq = int(done[-1].split("_")[0]) if done else 0
     staged = stage_loads(spark, raw, f"{table_path}/_staged")
     times = load_times(staged)
@@ -86,7 +87,7 @@ def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
         merged = merge_load(current, load_rows)
         path = f"{versions}/{_version_name(seq, ts)}~{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
-        current = spark.read.parquet(path)
+        current = spark.read.schema(schema).parquet(path)
         applied += 1
     if current is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in staging.CLEANED_COLUMNS))

@@ -54,3 +54,11 @@ def test_read_landed_files_back(spark, sf0001, scratch):
     expected = raw.select(*[norm(c).alias(c) for c in CHART_COLUMNS])
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     assert ingest.feed_line_rejects(lines).count() == 0
+
+
+def test_cluster_settings():
+    from marquee.session import CLUSTER_SETTINGS, shuffle_partitions
+
+    assert shuffle_partitions(100 * 2**40) == 409600
+    assert shuffle_partitions(1) == 1
+    assert CLUSTER_SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
