@@ -26,6 +26,11 @@ from marquee.plans import staging
 from marquee.sources.tables import committed_versions
 
 LOAD_KEY = "_load"
+# Loads up to this many rows are merged by broadcasting them against the table,
+# once the table may hold more than SHUFFLE_MERGE_MAX_ROWS rows; smaller tables
+# are cheaper to merge with one shuffle.
+BROADCAST_LOAD_MAX_ROWS = 2_000_000
+SHUFFLE_MERGE_MAX_ROWS = 20_000_000
 STATE_COLUMNS = [c for c in staging.CLEANED_COLUMNS if c != "dbt_updated_at"]
 
 
@@ -38,16 +43,32 @@ def _version_name(seq: int, loaded_at) -> str:
     return f"{seq:06d}_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}"
 
 
-def merge_load(current: DataFrame | None, load_rows: DataFrame) -> DataFrame:
-    """The table after merging one load's raw rows into ``current``."""
-    incoming = staging.normalized(load_rows).withColumn("_new", F.lit(1))
+def merge_load(current: DataFrame | None, load_rows: DataFrame, small_load: bool = False) -> DataFrame:
+    """The table after merging one load's raw rows into ``current``.
+
+    With ``small_load`` (a load whose size was checked) the load's best rows
+    are broadcast: the current table is only scanned, anti-joined against
+    the replaced keys and written, never shuffled.  Otherwise the current
+    table and the load are unioned and reduced by one keep-best group-by.
+    """
+    incoming = staging.normalized(load_rows)
     if current is None:
-        union = incoming
-    else:
-        union = current.select(*STATE_COLUMNS).withColumn("_new", F.lit(0)).unionByName(incoming)
-    best = keep_best(union.select(*staging.DEDUP_KEYS, "movie_id", "_new",
-                                  *[c for c in STATE_COLUMNS if c not in staging.DEDUP_KEYS + ["movie_id"]]),
-                     staging.DEDUP_KEYS, ["movie_id", "_new"])
+        return keep_best(incoming, staging.DEDUP_KEYS, ["movie_id"]).select(*STATE_COLUMNS)
+    keys = staging.DEDUP_KEYS
+    if small_load:
+        best = keep_best(incoming, keys, ["movie_id"]).select(*STATE_COLUMNS)
+        ranks = best.select(*keys, F.col("movie_id").alias("_load_rank"))
+        held = current.join(F.broadcast(ranks), keys, "inner").select(*keys, F.col("movie_id").alias("_cur_rank"))
+        winners = (best.join(held, keys, "left")
+                   .where(F.col("_cur_rank").isNull() | (F.col("movie_id") < F.col("_cur_rank")))
+                   .select(*STATE_COLUMNS))
+        kept = current.select(*STATE_COLUMNS).join(F.broadcast(winners.select(*keys)), keys, "left_anti")
+        return kept.select(*STATE_COLUMNS).unionByName(winners)
+    union = (current.select(*STATE_COLUMNS).withColumn("_new", F.lit(0))
+             .unionByName(incoming.withColumn("_new", F.lit(1))))
+    best = keep_best(union.select(*keys, "movie_id", "_new",
+                                  *[c for c in STATE_COLUMNS if c not in keys + ["movie_id"]]),
+                     keys, ["movie_id", "_new"])
     return best.select(*STATE_COLUMNS)
 
 
@@ -75,16 +96,23 @@ def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
     current = spark.read.schema(schema).parquet(f"{versions}/{done[-1]}") if done else None
     last_seq = int(done[-1].split("_")[0]) if done else 0
     staged = stage_loads(spark, raw, f"{table_path}/_staged")
+    sizes = dict(staged.groupBy(LOAD_KEY).count().collect())
     times = load_times(staged)
+    rows_so_far = 0
     applied = 0
     for seq, ts in enumerate(times, start=1):
+        key = "L" + ts.strftime("%Y%m%d%H%M%S%f")
+        rows_so_far += sizes.get(key, 0)
         if seq <= last_seq:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        key = "L" + ts.strftime("%Y%m%d%H%M%S%f")
         load_rows = staged.where(F.col(LOAD_KEY) == F.lit(key)).drop(LOAD_KEY)
-        merged = merge_load(current, load_rows)
+        # Broadcast the load only when its counted size is bounded and the
+        # table (at most the rows loaded so far) is big enough to be worth not
+        # shuffling.
+        small = sizes.get(key, 0) <= BROADCAST_LOAD_MAX_ROWS and rows_so_far > SHUFFLE_MERGE_MAX_ROWS
+        merged = merge_load(current, load_rows, small_load=small)
         path = f"{versions}/{_version_name(seq, ts)}~{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
         current = spark.read.schema(schema).parquet(path)

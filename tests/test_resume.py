@@ -85,3 +85,13 @@ def test_refresh_resumes_after_stop(spark, sf0001, scratch):
         _same(a.drop(*audit), b.drop(*audit))
     raw_a = table(f"{scratch}/a", "run1", "raw")
     assert raw_a.select(F.countDistinct("loaded_at")).first()[0] == 1
+
+
+def test_broadcast_merge_path_equals_rebuild(spark, sf0001, scratch, monkeypatch):
+    import marquee.plans.incremental as inc
+
+    monkeypatch.setattr(inc, "SHUFFLE_MERGE_MAX_ROWS", 0)
+    raw = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
+    few = raw.where(F.col("loaded_at") < F.lit("2024-01-20").cast("timestamp_ntz"))
+    final = inc.incremental_upsert(spark, few, f"{scratch}/t").drop("dbt_updated_at")
+    _same(final, staging.stg_movies_cleaned(few).drop("dbt_updated_at"))
