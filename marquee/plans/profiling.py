@@ -167,3 +167,27 @@ SELECT loaded_at, count(*) AS rows, avg(imdb_rating) AS avg_imdb, stddev_samp(im
        count(*) FILTER (WHERE (imdb_rating < 0 OR imdb_rating > 10)
                           OR (rotten_tomatoes_pct < 0 OR rotten_tomatoes_pct > 100)) / count(*) AS out_of_range_share
 FROM film_feed GROUP BY loaded_at"""
+
+NEAR_DUPLICATE_TITLES_SQL = f"""WITH {STAGING_SQL_CTES},
+f AS (SELECT trim(regexp_replace(lower(regexp_replace(movie_title, '(?i)[(\\[]dup[0-9]*[)\\]]', '', 'g')),
+                                 '\\s+', ' ', 'g')) AS folded_title, release_year, movie_title FROM cleaned)
+SELECT folded_title, release_year, count(*) AS films, list_sort(list_distinct(list(movie_title))) AS titles
+FROM f GROUP BY folded_title, release_year HAVING count(*) >= 2"""
+
+
+def _hygiene_sql(c: str) -> list[str]:
+    toks = f"list_filter(list_transform(string_split({c}, '|'), lambda t: trim(t)), lambda t: t <> '')"
+    conds = {
+        "null": f"{c} IS NULL",
+        "blank": f"{c} IS NOT NULL AND trim({c}) = ''",
+        "padded": f"trim({c}) <> '' AND (starts_with({c}, ' ') OR ends_with({c}, ' '))",
+        "trailing_pipe": f"trim({c}) <> '' AND ends_with(trim({c}), '|')",
+        "spaced_separator": f"contains({c}, ' |') OR contains({c}, '| ')",
+        "empty_token": f"regexp_matches({c}, '(^|\\|) *\\|')",
+        "repeated_token": f"len(list_distinct({toks})) < len({toks})",
+    }
+    return [f"SELECT '{c}' AS column_name, '{i}' AS issue, count(*) FILTER (WHERE {conds[i]}) AS rows FROM film_feed"
+            for i in LIST_ISSUES]
+
+
+LIST_HYGIENE_ISSUES_SQL = "\nUNION ALL\n".join(q for c in LIST_COLUMNS for q in _hygiene_sql(c))
