@@ -128,12 +128,12 @@ def case_variant_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films of one year whose titles differ only by case, spacing or leftover duplicate markers."""
-    return profiling.near_duplicate_titles(_cleaned(spark, tables_dir))
+    return profiling.near_duplicate_titles(staging.film_keys(_raw(spark, tables_dir)))
 
 
 def unstripped_dup_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned films whose titles still carry a duplicate marker in another form."""
-    return profiling.unstripped_dup_markers(_cleaned(spark, tables_dir))
+    return profiling.unstripped_dup_markers(staging.film_keys(_raw(spark, tables_dir)))
 
 
 def list_hygiene_issues(spark: SparkSession, tables_dir: str) -> DataFrame:

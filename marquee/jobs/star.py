@@ -204,7 +204,7 @@ def film_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remake_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles released in more than one year, with their year span."""
-    return analytics.remake_titles(_cleaned(spark, tables_dir))
+    return analytics.remake_titles(staging.film_keys(_raw(spark, tables_dir)))
 
 
 def year_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

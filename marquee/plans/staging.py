@@ -67,6 +67,20 @@ def stg_movies_cleaned(raw: DataFrame, run_ts=None) -> DataFrame:
     return best.withColumn("dbt_updated_at", run_timestamp(run_ts)).select(*CLEANED_COLUMNS)
 
 
+def film_keys(raw: DataFrame) -> DataFrame:
+    """The cleaned films' ``movie_id``, ``movie_title`` and ``release_year`` only.
+
+    The kept row's rank is the lowest rank of its (title, year) whichever
+    tied row is kept, so these columns need no whole-row comparison: the scan
+    reads three columns and a hash aggregate keeps one minimum per key.
+    """
+    rows = require(raw, REQUIRED).select(
+        F.col("rank").alias("movie_id"), strip_marker("title").alias("movie_title"),
+        F.col("year").alias("release_year"))
+    return rows.groupBy(*DEDUP_KEYS).agg(F.min("movie_id").alias("movie_id")).select(
+        "movie_id", "movie_title", "release_year")
+
+
 def required_field_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows lacking rank, title or year, unchanged, with the missing fields named."""
     return reject_missing(raw, REQUIRED)

@@ -51,3 +51,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     cleaned = plan_text(star.stg_movies_cleaned(spark, sf0001))
     pushed = cleaned.split("PushedFilters: ")[1].split("\n")[0]
     assert "IsNotNull(rank)" in pushed and "IsNotNull(title)" in pushed and "IsNotNull(year)" in pushed
+
+
+def test_key_only_queries_read_three_columns(spark, sf0001):
+    text = plan_text(star.remake_titles(spark, sf0001))
+    read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert read_schema == "struct<rank:bigint,title:string,year:bigint>"
+    assert "SortAggregate" not in text
