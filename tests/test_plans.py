@@ -58,3 +58,15 @@ def test_key_only_queries_read_three_columns(spark, sf0001):
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert read_schema == "struct<rank:bigint,title:string,year:bigint>"
     assert "SortAggregate" not in text
+
+
+NO_CROSS = [star.genre_pair_cooccurrence, star.language_share_by_decade, star.director_performance,
+            star.dedup_dropped_rows, star.data_quality_report, feeds.approx_top_actors,
+            feeds.approx_distinct_people_by_decade, feeds.unlogged_landed_objects, feeds.reconcile_uploads,
+            feeds.ingest_file_summary]
+
+
+@pytest.mark.parametrize("job", NO_CROSS, ids=[j.__name__ for j in NO_CROSS])
+def test_no_cross_joins(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
