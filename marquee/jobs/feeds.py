@@ -211,3 +211,8 @@ def incremental_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_drift_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per daily load, rating level, spread and out-of-range share of the delivered rows."""
     return profiling.rating_drift_by_load(_raw(spark, tables_dir))
+
+
+def dup_marker_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per duplicate-marker form in titles, and whether cleaning removes the form."""
+    return profiling.dup_marker_forms(_raw(spark, tables_dir))

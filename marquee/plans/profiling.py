@@ -191,3 +191,28 @@ def _hygiene_sql(c: str) -> list[str]:
 
 
 LIST_HYGIENE_ISSUES_SQL = "\nUNION ALL\n".join(q for c in LIST_COLUMNS for q in _hygiene_sql(c))
+
+
+# First duplicate marker of a title, in any case and bracket, with an optional leading space.
+MARKER_FORM = r"(?i)( ?[(\[]dup[0-9]*[)\]])"
+
+
+def dup_marker_forms(raw: DataFrame) -> DataFrame:
+    """Raw rows per form of duplicate marker in the title, and whether cleaning removes that form.
+
+    Digits are shown as ``N`` so ' (dup2)' and ' (dup17)' count as one form.
+    Forms that cleaning keeps (no leading space, other case or brackets)
+    explain titles that survive as near duplicates.
+    """
+    marker = F.regexp_extract(F.col("title"), MARKER_FORM, 1)
+    form = F.regexp_replace(marker, "[0-9]+", "N")
+    marked = raw.where(F.col("title").isNotNull()).select(form.alias("marker_form")).where(F.col("marker_form") != "")
+    return (marked.groupBy("marker_form").agg(F.count("*").alias("rows"))
+            .withColumn("removed_by_cleaning", F.col("marker_form").rlike(r"^ \(dupN?\)$")))
+
+
+DUP_MARKER_FORMS_SQL = r"""
+SELECT marker_form, count(*) AS rows, regexp_matches(marker_form, '^ \(dupN?\)$') AS removed_by_cleaning
+FROM (SELECT regexp_replace(regexp_extract(title, '(?i)( ?[(\[]dup[0-9]*[)\]])', 1), '[0-9]+', 'N', 'g')
+             AS marker_form FROM film_feed WHERE title IS NOT NULL)
+WHERE marker_form <> '' GROUP BY marker_form"""

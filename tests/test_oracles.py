@@ -53,6 +53,7 @@ CASES = [
     ("column_profile", feeds.column_profile, P.COLUMN_PROFILE_SQL, False),
     ("case_variant_directors", feeds.case_variant_directors, P.CASE_VARIANT_DIRECTORS_SQL, False),
     ("rating_drift_by_load", feeds.rating_drift_by_load, P.RATING_DRIFT_BY_LOAD_SQL, False),
+    ("dup_marker_forms", feeds.dup_marker_forms, P.DUP_MARKER_FORMS_SQL, False),
     ("near_duplicate_titles", feeds.near_duplicate_titles, P.NEAR_DUPLICATE_TITLES_SQL, False),
     ("list_hygiene_issues", feeds.list_hygiene_issues, P.LIST_HYGIENE_ISSUES_SQL, False),
     ("reconcile_uploads", feeds.reconcile_uploads, U.RECONCILE_UPLOADS_SQL, False),
