@@ -1,11 +1,14 @@
-"""Graph algorithms over film memberships, as iterated DataFrame joins.
-
-The graph is kept bipartite: a person is linked to the films that list them,
-and two people are connected through a shared film.  Working through films
-avoids materialising every pair of co-appearing people.  Each iteration is a
-few equi-joins and partially aggregated group-bys; its result is
-checkpointed, so lineage stays short and a lost executor costs one
-iteration at most.
+"""Graph algorithms as iterated DataFrame joins.
+
+Components come from alternating star steps: every node is linked to the
+smallest node it knows of, first on the side of its larger neighbours, then on
+that of its smaller ones, until every component is one star.  The number of
+steps grows with the logarithm of the longest chain, and there is no limit on
+it: the loops end when nothing changes any more.
+
+Minima are stored before they are joined back, so adaptive execution can split
+a node that a large part of all links share.  Each step's result is
+checkpointed, so lineage stays short and a lost executor costs one step.
 """
 
 from __future__ import annotations
@@ -15,38 +18,59 @@ from pyspark.sql import functions as F
 
 from marquee.sources.storage import cut_lineage
 
-MAX_ITERATIONS = 10_000
+
+def _star(links: DataFrame) -> DataFrame:
+    """Relink the larger neighbours ``v`` of every ``u`` to the smallest node around ``u``.
+
+    ``links`` holds (u, v) once per direction that is to be seen from ``u``.
+    """
+    least = cut_lineage(links.groupBy("u").agg(F.min("v").alias("m")))
+    return links.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Rows (node, component) for every linked node but the smallest of its component.
+
+    ``component`` is the smallest node that can be reached.  Links have no
+    direction; repeated ones, null ends and links of a node to itself don't matter.
+    """
+    edges = links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    edges, before = cut_lineage(edges), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = cut_lineage(large)
+        near = _star(large)
+        small = (near.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct())
+        edges = cut_lineage(small)
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = state
 
 
 def connected_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``members`` holds (node, group) pairs; nodes sharing a group are linked.
-    Labels spread node -> group -> node as minima until nothing changes.
+    Each node is linked to the smallest of its group, never to all others.
     """
-    edges = cut_lineage(members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    labels = cut_lineage(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(MAX_ITERATIONS):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        spread = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        nxt = (labels.join(spread, "n", "left")
-               .select("n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_changed")))
-        nxt = cut_lineage(nxt)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.select("n", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    pairs = members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
+    first = cut_lineage(pairs.groupBy("g").agg(F.min("n").alias("first")))
+    found = link_components(pairs.join(first, "g"), "n", "first")
+    return (pairs.select("n").distinct().join(found, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``component_size`` to (node, component) rows.
 
-    Sizes are a group-by on the component joined back on it; adaptive
-    execution splits a giant component across tasks at the join.
+    Sizes are stored before they are joined back, so that a giant component is
+    split across tasks at the join.
     """
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    sizes = cut_lineage(labels.groupBy("component").agg(F.count("*").alias("component_size")))
     return labels.join(sizes, "component")
 
 
@@ -58,7 +82,7 @@ def breadth_first_hops(members: DataFrame, source: str, node: str = "node", grou
     frontier = visited.select("n")
     seen_groups = None
     hops = 0
-    for _ in range(MAX_ITERATIONS):
+    while True:
         groups = edges.join(frontier, "n", "left_semi").select("g").distinct()
         if seen_groups is not None:
             groups = groups.join(seen_groups, "g", "left_anti")
@@ -66,9 +90,8 @@ def breadth_first_hops(members: DataFrame, source: str, node: str = "node", grou
         reached = edges.join(groups, "g", "left_semi").select("n").distinct()
         new = cut_lineage(reached.join(visited.select("n"), "n", "left_anti"))
         if new.limit(1).count() == 0:
-            break
+            return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
         hops += 1
         visited = cut_lineage(visited.unionByName(new.withColumn("hops", F.lit(hops))))
         seen_groups = groups if seen_groups is None else cut_lineage(seen_groups.unionByName(groups))
         frontier = new
-    return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
