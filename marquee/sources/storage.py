@@ -41,15 +41,27 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+#: Frees the shuffle files of a query as soon as its result is stored.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and return a DataFrame with a short lineage.
 
     Uses a reliable ``checkpoint()`` into the shared checkpoint directory, so a
-    lost executor does not force recomputation from the source.  Without a
-    checkpoint directory the rows are persisted (memory, then disk) instead.
+    lost executor does not force recomputation from the source, and the shuffle
+    files behind it can go at once: jobs of many steps need the disk for one
+    step at a time.  Without a checkpoint directory the rows are persisted
+    (memory, then disk) instead.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return df.select("*").checkpoint(eager=True)  # a new DataFrame takes up the setting
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
