@@ -46,7 +46,7 @@ BASE_RULES = [
 
 #: Published formats of provider tokens and key files.
 PROVIDER_RULES = [
-    SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("github", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[0-9A-Za-z_-]{35}"),
     SecretRule("stripe", r"[sr]k_live_[0-9A-Za-z]{20,}"),
