@@ -18,7 +18,7 @@ from marquee.plans import approximate, build, ingest, network, profiling, stagin
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
 from marquee.sources.feed import RAW_SCHEMA
-from marquee.sources.storage import cut_lineage, new_run_id, shared_root
+from marquee.sources.storage import cut_lineage, input_key, new_run_id, shared_root
 from marquee.sources.tables import ensure_table, publish_table, read_table
 
 log = logging.getLogger(__name__)
@@ -172,14 +172,9 @@ def person_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ builds
 
-def _input_key(tables_dir: str) -> str:
-    import hashlib
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly transform of the raw chart table into published staging views and marts."""
-    root = f"{shared_root(spark)}/star/{_input_key(tables_dir)}"
+    root = f"{shared_root(spark)}/star/{input_key(tables_dir)}"
     run_key = new_run_id()
     run_ts = build.open_run(spark, root, run_key)
     pub = build.Publisher(spark, root, run_key)
@@ -190,21 +185,21 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed lines, then rebuild and test the star schema from them."""
-    root = f"{shared_root(spark)}/refresh/{_input_key(tables_dir)}"
+    root = f"{shared_root(spark)}/refresh/{input_key(tables_dir)}"
     return build.daily_star_refresh(spark, _lines(spark, tables_dir), root)
 
 
 def resume_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish the newest daily refresh of these inputs that stopped part way, or run one."""
-    root = f"{shared_root(spark)}/refresh/{_input_key(tables_dir)}"
+    root = f"{shared_root(spark)}/refresh/{input_key(tables_dir)}"
     return build.resume_star_refresh(spark, _lines(spark, tables_dir), root)
 
 
 def incremental_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every daily load of the raw table, one committed load at a time."""
+    """Merge the daily loads that the lasting film table of this input lacks; return the table."""
     from marquee.plans.incremental import incremental_upsert
 
-    root = f"{shared_root(spark)}/incremental/{new_run_id()}"
+    root = f"{shared_root(spark)}/incremental/{input_key(tables_dir)}"
     return incremental_upsert(spark, _raw(spark, tables_dir), root)
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources.storage import cut_lineage
+
 
 def require(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every column in ``cols`` is non-NULL."""
@@ -55,12 +57,12 @@ def dropped_by_keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[str
     Rows are told apart by ``row_id`` (a column the caller adds, unique per row
     and stable under recomputation, such as ``monotonically_increasing_id``
     taken right after a file scan), so an exact copy of the kept row is also
-    reported.  The join back to the kept rows is an equi-join on ``keys``;
-    adaptive execution splits a skewed key across tasks.
+    reported.  The kept rows are stored before the equi-join on ``keys``, so
+    that adaptive execution can split a skewed key across tasks.
     """
     rest = [c for c in df.columns if c not in keys and c not in order and c != row_id]
     fields = list(order) + rest + [row_id]
     best = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("_best"))
-    kept = best.select(*keys, *[F.col(f"_best.{c}").alias(f"_kept_{c}") for c in list(order) + [row_id]])
+    kept = cut_lineage(best.select(*keys, *[F.col(f"_best.{c}").alias(f"_kept_{c}") for c in list(order) + [row_id]]))
     joined = df.join(kept, on=list(keys), how="inner")
     return joined.where(F.col(row_id) != F.col(f"_kept_{row_id}"))

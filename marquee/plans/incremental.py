@@ -1,122 +1,72 @@
 """Merging daily loads into a persistent cleaned film table.
 
-Loads are the groups of raw rows sharing one ``loaded_at``, applied in
-ascending order.  Each merge writes the whole merged table as one new
-version named after the load (``<seq>_<loaded_at>``); the version's commit
-marker is the record that the load was applied.  A restart lists the
-committed versions, takes the newest as the current table and continues with
-the first load after it, so no load is lost or applied twice.
+A load is all raw rows that share one ``loaded_at``.  Every call merges the
+loads that the table does not hold yet, in ascending order of their times, and
+writes the merged table once, as a new version.  Beside the films a version
+lists the loads it holds with their number of raw rows, and it counts only once
+it is complete.  So a stopped run leaves the previous version in force and the
+next one starts with the first load that is missing, whatever its stamp; a
+load that has gained rows since is merged again, which changes nothing but for
+those rows.
 
 Merge rule: a new (title, year) key is inserted; an existing row is replaced
-only by a row of strictly lower rank.  Inside one load the lowest rank wins,
-as in the full build.  The merge is a union of the current table and the
-load followed by the same partially aggregated keep-best group-by, with the
-current row ordered first among equal ranks.
+only by a row of strictly lower rank.  The merge is a union of the table and
+the new rows followed by a partially aggregated keep-best group-by, with the
+present row first among equal ranks.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import keep_best
 from marquee.plans import staging
-from marquee.sources.tables import committed_versions
+from marquee.sources.storage import new_run_id
+from marquee.sources.tables import SUCCESS_MARKER, list_dirs, path_exists
 
-LOAD_KEY = "_load"
-# Loads up to this many rows are merged by broadcasting them against the table,
-# once the table may hold more than SHUFFLE_MERGE_MAX_ROWS rows; smaller tables
-# are cheaper to merge with one shuffle.
-BROADCAST_LOAD_MAX_ROWS = 2_000_000
-SHUFFLE_MERGE_MAX_ROWS = 20_000_000
 STATE_COLUMNS = [c for c in staging.CLEANED_COLUMNS if c != "dbt_updated_at"]
 
 
-def load_times(raw: DataFrame) -> list:
-    """Distinct load times in ascending order (one small row per load)."""
-    return [r[0] for r in raw.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-
-
-def _version_name(seq: int, loaded_at) -> str:
-    return f"{seq:06d}_{loaded_at.strftime('%Y%m%dT%H%M%S%f')}"
-
-
-def merge_load(current: DataFrame | None, load_rows: DataFrame, small_load: bool = False) -> DataFrame:
-    """The table after merging one load's raw rows into ``current``.
-
-    With ``small_load`` (a load whose size was checked) the load's best rows
-    are broadcast: the current table is only scanned, anti-joined against
-    the replaced keys and written, never shuffled.  Otherwise the current
-    table and the load are unioned and reduced by one keep-best group-by.
-    """
-    incoming = staging.normalized(load_rows)
+def merge_rows(current: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """The table after merging raw rows of one or more loads into ``current``."""
+    incoming, keys = staging.normalized(raw), staging.DEDUP_KEYS
     if current is None:
-        return keep_best(incoming, staging.DEDUP_KEYS, ["movie_id"]).select(*STATE_COLUMNS)
-    keys = staging.DEDUP_KEYS
-    if small_load:
-        best = keep_best(incoming, keys, ["movie_id"]).select(*STATE_COLUMNS)
-        ranks = best.select(*keys, F.col("movie_id").alias("_load_rank"))
-        held = current.join(F.broadcast(ranks), keys, "inner").select(*keys, F.col("movie_id").alias("_cur_rank"))
-        winners = (best.join(held, keys, "left")
-                   .where(F.col("_cur_rank").isNull() | (F.col("movie_id") < F.col("_cur_rank")))
-                   .select(*STATE_COLUMNS))
-        kept = current.select(*STATE_COLUMNS).join(F.broadcast(winners.select(*keys)), keys, "left_anti")
-        return kept.select(*STATE_COLUMNS).unionByName(winners)
+        return keep_best(incoming, keys, ["movie_id"]).select(*STATE_COLUMNS)
     union = (current.select(*STATE_COLUMNS).withColumn("_new", F.lit(0))
-             .unionByName(incoming.withColumn("_new", F.lit(1))))
-    best = keep_best(union.select(*keys, "movie_id", "_new",
-                                  *[c for c in STATE_COLUMNS if c not in keys + ["movie_id"]]),
-                     keys, ["movie_id", "_new"])
-    return best.select(*STATE_COLUMNS)
+             .unionByName(incoming.select(*STATE_COLUMNS).withColumn("_new", F.lit(1))))
+    rest = [c for c in STATE_COLUMNS if c not in [*keys, "movie_id"]]
+    return keep_best(union.select(*keys, "movie_id", "_new", *rest), keys, ["movie_id", "_new"]).select(*STATE_COLUMNS)
 
 
-def stage_loads(spark: SparkSession, raw: DataFrame, staged_path: str) -> DataFrame:
-    """The raw rows written once, partitioned by load, so each merge reads only its load."""
-    done = committed_versions(spark, staged_path)
-    if not done:
-        path = f"{staged_path}/{uuid.uuid4().hex[:8]}"
-        (raw.withColumn(LOAD_KEY, F.concat(F.lit("L"), F.date_format("loaded_at", "yyyyMMddHHmmssSSSSSS")))
-            .write.mode("errorifexists").partitionBy(LOAD_KEY).parquet(path))
-        done = [path.rsplit("/", 1)[1]]
-    return spark.read.parquet(f"{staged_path}/{done[-1]}")
+def newest_version(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the newest complete version; the films are written last."""
+    done = [v for v in list_dirs(spark, table_path) if path_exists(spark, f"{table_path}/{v}/films/{SUCCESS_MARKER}")]
+    return f"{table_path}/{done[-1]}" if done else None
 
 
 def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
-                       stop_after: int | None = None) -> DataFrame:
-    """Apply every load of ``raw`` not yet committed under ``table_path``; return the table.
+                       most_loads: int | None = None) -> DataFrame:
+    """Merge every load that the table under ``table_path`` lacks; return the table.
 
-    ``stop_after`` stops after that many merges in this call (used to
-    exercise restarts).
+    ``most_loads`` merges at most so many loads in this call, the earliest first.
     """
-    versions = f"{table_path}/versions"
-    done = committed_versions(spark, versions)
-    schema = staging.normalized(raw).schema
-    current = spark.read.schema(schema).parquet(f"{versions}/{done[-1]}") if done else None
-    last_seq = int(done[-1].split("_")[0]) if done else 0
-    staged = stage_loads(spark, raw, f"{table_path}/_staged")
-    sizes = dict(staged.groupBy(LOAD_KEY).count().collect())
-    times = load_times(staged)
-    rows_so_far = 0
-    applied = 0
-    for seq, ts in enumerate(times, start=1):
-        key = "L" + ts.strftime("%Y%m%d%H%M%S%f")
-        rows_so_far += sizes.get(key, 0)
-        if seq <= last_seq:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        load_rows = staged.where(F.col(LOAD_KEY) == F.lit(key)).drop(LOAD_KEY)
-        # Broadcast the load only when its counted size is bounded and the
-        # table (at most the rows loaded so far) is big enough to be worth not
-        # shuffling.
-        small = sizes.get(key, 0) <= BROADCAST_LOAD_MAX_ROWS and rows_so_far > SHUFFLE_MERGE_MAX_ROWS
-        merged = merge_load(current, load_rows, small_load=small)
-        path = f"{versions}/{_version_name(seq, ts)}~{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(path)
-        current = spark.read.schema(schema).parquet(path)
-        applied += 1
-    if current is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in staging.CLEANED_COLUMNS))
+    version = newest_version(spark, table_path)
+    loads = raw.groupBy("loaded_at").agg(F.count("*").alias("rows"))
+    current = held = None
+    if version:
+        current, held = spark.read.parquet(f"{version}/films"), spark.read.parquet(f"{version}/loads")
+        loads = loads.join(held, ["loaded_at", "rows"], "left_anti")
+    if most_loads is not None:
+        loads = loads.orderBy("loaded_at").limit(most_loads)
+    if version is None or loads.limit(1).count():
+        # Merging needs the same loads that the version lists, so the list is written first and read back.
+        new = f"{table_path}/{new_run_id()}"
+        loads.write.parquet(f"{new}/new_loads")
+        merged = spark.read.parquet(f"{new}/new_loads")
+        listed = merged if held is None else held.join(merged, "loaded_at", "left_anti").unionByName(merged)
+        listed.write.parquet(f"{new}/loads")
+        rows = raw.join(merged.select("loaded_at"), "loaded_at", "left_semi")
+        merge_rows(current, rows).write.parquet(f"{new}/films")
+        current = spark.read.parquet(f"{new}/films")
     return current.withColumn("dbt_updated_at", F.current_timestamp()).select(*staging.CLEANED_COLUMNS)

@@ -9,6 +9,7 @@ creates a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -36,6 +37,11 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/marquee"
 
 
+def input_key(tables_dir: str) -> str:
+    """Short name for the state that belongs to one folder of tables."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     """Sortable id for one run: UTC time plus a random suffix."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

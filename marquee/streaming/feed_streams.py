@@ -12,9 +12,11 @@ Three continuous jobs:
   set, because a late row must still win if its rank is lower.
 * ``stream_load_volume`` keeps per-date row counts, late rows included.
 
-Each batch of an aggregating stream publishes its full result as a new table
-version named by the batch id; a batch replayed after a restart finds its
-version already committed and skips the write, so output is idempotent.
+Each batch of an aggregating stream is published as a new table version named
+by the batch id; a batch replayed after a restart finds its version already
+committed and skips the write, so output is idempotent.  The cleaned films
+publish only the keys that a batch has changed, and readers keep the best row
+of each key; the counts, one row per date, are published in full.
 """
 
 from __future__ import annotations
@@ -27,7 +29,15 @@ from pyspark.sql import functions as F
 from marquee.operators.cleaning import keep_best
 from marquee.plans import ingest, staging
 from marquee.sources.csv_lines import parse_lines
-from marquee.sources.tables import committed_versions, latest_version_path
+from marquee.sources.tables import committed_versions, is_dir, latest_version_path
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """Table ``name`` as a stream, whether it is stored as one file or as a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_dir(spark, path):
+        return read_stream(spark, path, schema)
+    return read_stream(spark, tables_dir, schema, f"{name}.parquet")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -71,7 +81,15 @@ def stream_cleaned(raw: DataFrame, table_path: str, checkpoint: str, run_ts=None
     """Maintain the cleaned films from a stream of raw rows."""
     best = keep_best(staging.normalized(raw), staging.DEDUP_KEYS, ["movie_id"])
     out = best.withColumn("dbt_updated_at", staging.run_timestamp(run_ts)).select(*staging.CLEANED_COLUMNS)
-    _run(out.writeStream.outputMode("complete").foreachBatch(_publish_batch(table_path)), checkpoint)
+    _run(out.writeStream.outputMode("update").foreachBatch(_publish_batch(table_path)), checkpoint)
+
+
+def cleaned_films(spark: SparkSession, table_path: str) -> DataFrame:
+    """The cleaned films that a stream has published so far."""
+    versions = [f"{table_path}/{v}" for v in committed_versions(spark, table_path)]
+    if not versions:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in staging.CLEANED_COLUMNS))
+    return keep_best(spark.read.parquet(*versions), staging.DEDUP_KEYS, ["movie_id"]).select(*staging.CLEANED_COLUMNS)
 
 
 def stream_load_volume(raw: DataFrame, table_path: str, checkpoint: str) -> None:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.jobs import feeds, streams
 from marquee.plans import build, ingest, profiling, staging
 from marquee.plans.incremental import incremental_upsert
 from marquee.sources.feed import FEED_LINES_SCHEMA, RAW_SCHEMA
@@ -31,7 +32,7 @@ def test_stream_cleaned_and_volume_survive_restart(spark, sf0001, scratch):
     stream = fs.read_stream(spark, src, RAW_SCHEMA, "*.parquet", max_files_per_trigger=1)
     fs.stream_cleaned(stream, f"{scratch}/cleaned", f"{scratch}/ck_cleaned")
     fs.stream_cleaned(stream, f"{scratch}/cleaned", f"{scratch}/ck_cleaned")
-    got = fs.latest_result(spark, f"{scratch}/cleaned", None).drop("dbt_updated_at")
+    got = fs.cleaned_films(spark, f"{scratch}/cleaned").drop("dbt_updated_at")
     _same(got, staging.stg_movies_cleaned(raw).drop("dbt_updated_at"))
     fs.stream_load_volume(stream, f"{scratch}/vol", f"{scratch}/ck_vol")
     got = fs.latest_result(spark, f"{scratch}/vol", None)
@@ -53,8 +54,8 @@ def test_stream_ingest_matches_batch(spark, sf001, scratch):
 def test_incremental_upsert_resumes_and_equals_rebuild(spark, sf0001, scratch):
     raw = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
     table = f"{scratch}/cleaned"
-    incremental_upsert(spark, raw, table, stop_after=50)
-    incremental_upsert(spark, raw, table, stop_after=60)
+    incremental_upsert(spark, raw, table, most_loads=50)
+    incremental_upsert(spark, raw, table, most_loads=60)
     final = incremental_upsert(spark, raw, table).drop("dbt_updated_at")
     _same(final, staging.stg_movies_cleaned(raw).drop("dbt_updated_at"))
     again = incremental_upsert(spark, raw, table).drop("dbt_updated_at")
@@ -87,11 +88,46 @@ def test_refresh_resumes_after_stop(spark, sf0001, scratch):
     assert raw_a.select(F.countDistinct("loaded_at")).first()[0] == 1
 
 
-def test_broadcast_merge_path_equals_rebuild(spark, sf0001, scratch, monkeypatch):
-    import marquee.plans.incremental as inc
+def _cleaned_keys(df):
+    return {(r.movie_title, r.release_year, r.movie_id) for r in df.collect()}
 
-    monkeypatch.setattr(inc, "SHUFFLE_MERGE_MAX_ROWS", 0)
+
+def test_registered_merge_takes_up_late_loads(spark, sf0001, scratch):
+    raw = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
+    film = raw.where("rank is not null and title is not null and year is not null").limit(1)
+
+    def load(rank, title, at):
+        return film.select(*[F.lit(rank).alias(c) if c == "rank" else F.lit(title).alias(c) if c == "title" else
+                             F.lit(2000).cast("long").alias(c) if c == "year" else
+                             F.lit(at).cast("timestamp_ntz").alias(c) if c == "loaded_at" else F.col(c)
+                             for c in film.columns])
+
+    def call():
+        return _cleaned_keys(feeds.incremental_feed_upsert(spark, scratch))
+
+    # The second load falls into an hour that some time zones skip.
+    path = f"{scratch}/film_feed.parquet"
+    load(5, "A", "2024-03-01 06:00").write.parquet(path)
+    load(9, "B", "2024-03-10 02:30").write.mode("append").parquet(path)
+    assert call() == {("A", 2000, 5), ("B", 2000, 9)}
+    load(3, "A", "2024-03-11 06:00").write.mode("append").parquet(path)
+    load(4, "C", "2024-02-01 06:00").write.mode("append").parquet(path)
+    load(8, "B", "2024-03-10 02:30").write.mode("append").parquet(path)
+    assert call() == {("A", 2000, 3), ("B", 2000, 8), ("C", 2000, 4)}
+    assert call() == {("A", 2000, 3), ("B", 2000, 8), ("C", 2000, 4)}
+
+
+def test_registered_streams_read_folders_and_go_on(spark, sf0001, scratch):
     raw = spark.read.parquet(os.path.join(sf0001, "film_feed.parquet"))
-    few = raw.where(F.col("loaded_at") < F.lit("2024-01-20").cast("timestamp_ntz"))
-    final = inc.incremental_upsert(spark, few, f"{scratch}/t").drop("dbt_updated_at")
-    _same(final, staging.stg_movies_cleaned(few).drop("dbt_updated_at"))
+    lines = spark.read.parquet(os.path.join(sf0001, "feed_lines.parquet"))
+    early = F.col("loaded_at") < F.lit("2024-03-01").cast("timestamp_ntz")
+    for part, some in ((early, F.col("line_no") % 2 == 0), (~early, F.col("line_no") % 2 == 1)):
+        raw.where(part).write.mode("append").parquet(f"{scratch}/film_feed.parquet")
+        lines.where(some).write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+        films = spark.read.parquet(f"{scratch}/film_feed.parquet")
+        _same(streams.stream_feed_to_cleaned(spark, scratch).drop("dbt_updated_at"),
+              staging.stg_movies_cleaned(films).drop("dbt_updated_at"))
+        _same(streams.stream_load_volume_by_day(spark, scratch),
+              profiling.load_volume_by_day(films).select("load_date", "rows"))
+        _same(streams.stream_ingest_feed_lines(spark, scratch).drop("loaded_at"),
+              ingest.ingest_feed_lines(spark.read.parquet(f"{scratch}/feed_lines.parquet")).drop("loaded_at"))
