@@ -123,7 +123,7 @@ def load_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_variant_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Director names written in more than one letter case."""
-    return profiling.case_variant_directors(_cleaned(spark, tables_dir))
+    return profiling.case_variant_directors(_cleaned(spark, tables_dir, ["director_raw"]))
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,29 +145,29 @@ def list_hygiene_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_people_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films and distinct actors and directors per release decade."""
-    cleaned = _cleaned(spark, tables_dir)
+    cleaned = _cleaned(spark, tables_dir, ["director_raw", "actors_raw"])
     films = staging.stg_movies_enriched(cleaned, keep=["director_raw"])
     return approximate.approx_distinct_people_by_decade(films)
 
 
 def approx_rating_quantiles_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile rating per decade."""
-    return approximate.approx_rating_quantiles_by_decade(_enriched(spark, tables_dir))
+    return approximate.approx_rating_quantiles_by_decade(_enriched(spark, tables_dir, ["imdb_rating"]))
 
 
 def approx_top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actors on at least a given share of all films, with film counts."""
-    return approximate.frequent_actors(_cleaned(spark, tables_dir))
+    return approximate.frequent_actors(_cleaned(spark, tables_dir, ["actors_raw"]))
 
 
 def actor_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the actor co-appearance graph."""
-    return network.actor_collaboration_components(_cleaned(spark, tables_dir))
+    return network.actor_collaboration_components(_cleaned(spark, tables_dir, ["director_raw", "actors_raw"]))
 
 
 def person_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degrees of separation of every person from the busiest director."""
-    return network.person_separation(_cleaned(spark, tables_dir))
+    return network.person_separation(_cleaned(spark, tables_dir, ["director_raw", "actors_raw"]))
 
 
 # ------------------------------------------------------------------ builds

@@ -25,16 +25,21 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return film_feed(spark, tables_dir)
 
 
-def _cleaned(spark, tables_dir):
-    return staging.stg_movies_cleaned(_raw(spark, tables_dir))
+def _cleaned(spark, tables_dir, columns=None):
+    return staging.stg_movies_cleaned(_raw(spark, tables_dir), columns=columns)
 
 
-def _enriched(spark, tables_dir):
-    return staging.stg_movies_enriched(_cleaned(spark, tables_dir))
+def _enriched(spark, tables_dir, columns=None):
+    return staging.stg_movies_enriched(_cleaned(spark, tables_dir, columns))
 
 
-def _movies(spark, tables_dir):
-    return marts.dim_movies(_enriched(spark, tables_dir))
+def _movies(spark, tables_dir, columns=None):
+    return marts.dim_movies(_enriched(spark, tables_dir, columns))
+
+
+#: Cleaned columns behind the totals of a group of films, and all measures of a film.
+TOTALS = ["imdb_rating", "box_office_millions", "oscars_won"]
+MEASURES = [*TOTALS, "rotten_tomatoes_pct", "metacritic_score", "runtime_mins"]
 
 
 # ------------------------------------------------------------------ models
@@ -66,12 +71,18 @@ def dim_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the year dimension: the release years that occur, with decade, era, century and label."""
-    return publish_mart(spark, "dim_time", marts.dim_time(_enriched(spark, tables_dir)))
+    return publish_mart(spark, "dim_time", marts.dim_time(_enriched(spark, tables_dir, [])))
+
+
+def _list_column(dimension: str) -> str:
+    """The cleaned column that holds a lookup dimension's members."""
+    column = marts.LOOKUP_DIMENSIONS[dimension][1]
+    return {"country_list": "country_raw", "language_list": "language_raw"}.get(column, column)
 
 
 def _lookup(name):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        cleaned = _cleaned(spark, tables_dir)
+        cleaned = _cleaned(spark, tables_dir, [_list_column(name)])
         return publish_mart(spark, name, marts.lookup_dimension(name, cleaned, staging.stg_movies_enriched(cleaned)))
     job.__name__ = name
     job.__doc__ = f"Lookup dimension {name} with dense keys in name order."
@@ -87,9 +98,9 @@ dim_languages = _lookup("dim_languages")
 
 def _bridge(name):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        cleaned = _cleaned(spark, tables_dir)
-        enriched = staging.stg_movies_enriched(cleaned)
         dim_name = marts.BRIDGES[name][2]
+        cleaned = _cleaned(spark, tables_dir, [_list_column(dim_name)])
+        enriched = staging.stg_movies_enriched(cleaned)
         dims = {dim_name: marts.lookup_dimension(dim_name, cleaned, enriched)}
         films = {"dim_movies": marts.dim_movies(enriched), "cleaned": cleaned}
         return publish_mart(spark, name, marts.bridge(name, films, dims))
@@ -107,94 +118,95 @@ bridge_movie_language = _bridge("bridge_movie_language")
 
 def fact_movie_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the fact: measures, guarded ratios, 0/1 flags and a completeness score per film."""
-    return publish_mart(spark, "fact_movie_performance", marts.fact_movie_performance(_movies(spark, tables_dir)))
+    return publish_mart(spark, "fact_movie_performance", marts.fact_movie_performance(_movies(spark, tables_dir, MEASURES)))
 
 
 # ------------------------------------------------------------------ analytics
 
 def box_office_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total box office, mean audience rating and total awards per release decade."""
-    return analytics.box_office_by_decade(_movies(spark, tables_dir))
+    return analytics.box_office_by_decade(_movies(spark, tables_dir, TOTALS))
 
 
 def top_movies_by_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten films with the highest box office, with rating and awards."""
-    return analytics.top_movies_by_box_office(_movies(spark, tables_dir))
+    return analytics.top_movies_by_box_office(_movies(spark, tables_dir, TOTALS))
 
 
 def genre_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre member: films, mean rating, box office, awards and masterpieces."""
-    return analytics.genre_performance(_movies(spark, tables_dir))
+    return analytics.genre_performance(_movies(spark, tables_dir, [*TOTALS, "genres_raw"]))
 
 
 def actor_filmography_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per actor: films, mean rating, box office, awards and masterpieces."""
-    return analytics.actor_filmography_stats(_movies(spark, tables_dir))
+    return analytics.actor_filmography_stats(_movies(spark, tables_dir, [*TOTALS, "actors_raw"]))
 
 
 def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per production country: films, mean rating, box office, awards and masterpieces."""
-    return analytics.country_performance(_movies(spark, tables_dir))
+    return analytics.country_performance(_movies(spark, tables_dir, [*TOTALS, "country_raw"]))
 
 
 def director_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per director name as written: films, rating, box office, awards, first and last year."""
-    return analytics.director_performance(star.movies_with_director_list(_raw(spark, tables_dir)))
+    return analytics.director_performance(star.movies_with_director_list(
+        _raw(spark, tables_dir), columns=[*TOTALS, "director_raw"]))
 
 
 def language_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each decade's films that list each spoken language."""
-    return analytics.language_share_by_decade(_enriched(spark, tables_dir))
+    return analytics.language_share_by_decade(_enriched(spark, tables_dir, ["language_raw"]))
 
 
 def rating_category_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each decade's films spread over the rating categories."""
-    return analytics.rating_category_by_decade(_enriched(spark, tables_dir))
+    return analytics.rating_category_by_decade(_enriched(spark, tables_dir, ["imdb_rating"]))
 
 
 def runtime_category_by_era(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films, mean runtime and mean rating per film era and runtime category."""
-    return analytics.runtime_category_by_era(_enriched(spark, tables_dir))
+    return analytics.runtime_category_by_era(_enriched(spark, tables_dir, ["runtime_mins", "imdb_rating"]))
 
 
 def oscar_category_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films, total box office and mean known box office per award category."""
-    return analytics.oscar_category_box_office(_movies(spark, tables_dir))
+    return analytics.oscar_category_box_office(_movies(spark, tables_dir, ["oscars_won", "box_office_millions"]))
 
 
 def top_movies_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-rated places of every decade, ties kept."""
-    return analytics.top_movies_per_decade(_movies(spark, tables_dir))
+    return analytics.top_movies_per_decade(_movies(spark, tables_dir, ["imdb_rating"]))
 
 
 def actor_coappearance_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actor pairs who share at least two films, with the number of shared films."""
-    return analytics.actor_coappearance_pairs(_cleaned(spark, tables_dir))
+    return analytics.actor_coappearance_pairs(_cleaned(spark, tables_dir, ["actors_raw"]))
 
 
 def director_actor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Director and actor pairs who worked together on at least two films."""
-    return analytics.director_actor_pairs(_cleaned(spark, tables_dir))
+    return analytics.director_actor_pairs(_cleaned(spark, tables_dir, ["director_raw", "actors_raw"]))
 
 
 def genre_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre pairs given to the same film, with their lift against independence."""
-    return analytics.genre_pair_cooccurrence(_cleaned(spark, tables_dir))
+    return analytics.genre_pair_cooccurrence(_cleaned(spark, tables_dir, ["genres_raw"]))
 
 
 def rating_source_correlation_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation and mean gap between audience and critic ratings per decade."""
-    return analytics.rating_source_correlation_by_decade(_enriched(spark, tables_dir))
+    return analytics.rating_source_correlation_by_decade(_enriched(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
 
 
 def critic_audience_gap_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty films whose audience and critic ratings disagree most."""
-    return analytics.critic_audience_gap_top(_cleaned(spark, tables_dir))
+    return analytics.critic_audience_gap_top(_cleaned(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
 
 
 def box_office_running_total_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box office per release year with the running total up to each year."""
-    return analytics.box_office_running_total_by_year(_movies(spark, tables_dir))
+    return analytics.box_office_running_total_by_year(_movies(spark, tables_dir, ["box_office_millions"]))
 
 
 def film_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +221,7 @@ def remake_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years inside the covered span that no film was released in."""
-    return analytics.year_coverage_gaps(marts.dim_time(_enriched(spark, tables_dir)))
+    return analytics.year_coverage_gaps(marts.dim_time(_enriched(spark, tables_dir, [])))
 
 
 # ------------------------------------------------------------------ quality
@@ -232,17 +244,17 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assert_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row with the film count when the film dimension does not hold the expected number."""
-    return quality.assert_movie_count(_movies(spark, tables_dir))
+    return quality.assert_movie_count(_movies(spark, tables_dir, []))
 
 
 def assert_rating_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose masterpiece flag disagrees with their rating."""
-    return quality.assert_rating_consistency(marts.fact_movie_performance(_movies(spark, tables_dir)))
+    return quality.assert_rating_consistency(marts.fact_movie_performance(_movies(spark, tables_dir, ["imdb_rating"])))
 
 
 def out_of_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned films behind failing range checks, one row per film and check."""
-    return quality.out_of_range_rows(_cleaned(spark, tables_dir))
+    return quality.out_of_range_rows(_cleaned(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
 
 
 def source_tests(spark: SparkSession, tables_dir: str) -> DataFrame:

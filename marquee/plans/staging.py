@@ -9,6 +9,8 @@ one partially aggregated group-by.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,19 @@ def normalized(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_movies_cleaned(raw: DataFrame, run_ts=None) -> DataFrame:
-    """One row per (movie_title, release_year): the lowest-ranked row, whole."""
-    best = keep_best(normalized(raw), DEDUP_KEYS, ["movie_id"])
-    return best.withColumn("dbt_updated_at", run_timestamp(run_ts)).select(*CLEANED_COLUMNS)
+def stg_movies_cleaned(raw: DataFrame, run_ts=None, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (movie_title, release_year): the lowest-ranked row, whole.
+
+    Spark cannot prune the rows that deduplication compares.  A query that
+    needs few columns names them in ``columns``: besides the film's keys only
+    these are read, compared and exchanged.  All columns stay in the schema, and
+    a query that uses one that it did not name fails.
+    """
+    rows = normalized(raw)
+    unread = [] if columns is None else [f for f in rows.schema if f.name not in ["movie_id", *DEDUP_KEYS, *columns]]
+    best = keep_best(rows.drop(*[f.name for f in unread]), DEDUP_KEYS, ["movie_id"])
+    refused = {f.name: F.raise_error(F.lit(f"{f.name} is not among the columns asked for")).cast(f.dataType) for f in unread}
+    return best.withColumns({**refused, "dbt_updated_at": run_timestamp(run_ts)}).select(*CLEANED_COLUMNS)
 
 
 def film_keys(raw: DataFrame) -> DataFrame:

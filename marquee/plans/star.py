@@ -8,7 +8,7 @@ first use, for checks that need only some of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -112,8 +112,8 @@ class Relations(Mapping):
         return len(ALL_RELATIONS) + 1
 
 
-def movies_with_director_list(raw: DataFrame, run_ts=None) -> DataFrame:
-    """``dim_movies`` rows that also carry the cleaned ``director_raw`` list."""
-    cleaned = staging.stg_movies_cleaned(raw, run_ts)
+def movies_with_director_list(raw: DataFrame, run_ts=None, columns: Sequence[str] | None = None) -> DataFrame:
+    """``dim_movies`` rows that also carry the cleaned ``director_raw`` list; ``columns`` as for cleaned films."""
+    cleaned = staging.stg_movies_cleaned(raw, run_ts, columns)
     enriched = staging.stg_movies_enriched(cleaned, keep=["director_raw"])
     return marts.dim_movies(enriched, run_ts, keep=["director_raw"])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.jobs import feeds, star
 from marquee.operators.keys import assign_dense_keys
+from marquee.plans import staging
+from marquee.sources.feed import film_feed
 
 
 def plan_text(df) -> str:
@@ -70,3 +74,21 @@ NO_CROSS = [star.genre_pair_cooccurrence, star.language_share_by_decade, star.di
 def test_no_cross_joins(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job, unread", [
+    (star.rating_category_by_decade, ["genres", "runtime_mins", "loaded_at"]),
+    (star.genre_performance, ["main_actors", "director", "runtime_mins", "loaded_at"]),
+    (star.genre_pair_cooccurrence, ["main_actors", "imdb_rating", "loaded_at"]),
+])
+def test_deduplicated_films_read_only_the_columns_used(spark, sf0001, job, unread):
+    text = plan_text(job(spark, sf0001))
+    assert "movie_title" in text
+    assert not [c for c in unread if re.search(rf"\b{c}#", text)]
+
+
+def test_a_column_not_asked_for_fails_instead_of_reading_as_null(spark, sf0001):
+    films = staging.stg_movies_cleaned(film_feed(spark, sf0001), columns=["imdb_rating"])
+    assert films.select("movie_title", "imdb_rating").count() > 0
+    with pytest.raises(Exception, match="genres_raw is not among the columns asked for"):
+        films.select("genres_raw").collect()
