@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.jobs.star import TOTALS, _cleaned, _enriched, publish_mart
+from marquee.jobs.star import _cleaned, _enriched, publish_mart
 from marquee.plans import drilldown, history, identities, member_keys
+from marquee.plans.staging import TOTALS
 from marquee.sources.feed import film_feed, read_named
 from marquee.sources.storage import cut_lineage
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import analytics, marts, quality, staging, star
+from marquee.plans.staging import MEASURES, TOTALS
 from marquee.sources.feed import film_feed
 from marquee.sources.storage import cut_lineage, shared_root
 from marquee.sources.tables import publish_table
@@ -37,11 +38,6 @@ def _movies(spark, tables_dir, columns=None):
     return marts.dim_movies(_enriched(spark, tables_dir, columns))
 
 
-#: Cleaned columns behind the totals of a group of films, and all measures of a film.
-TOTALS = ["imdb_rating", "box_office_millions", "oscars_won"]
-MEASURES = [*TOTALS, "rotten_tomatoes_pct", "metacritic_score", "runtime_mins"]
-
-
 # ------------------------------------------------------------------ models
 
 def stg_movies_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,12 +162,12 @@ def rating_category_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def runtime_category_by_era(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films, mean runtime and mean rating per film era and runtime category."""
-    return analytics.runtime_category_by_era(_enriched(spark, tables_dir, ["runtime_mins", "imdb_rating"]))
+    return analytics.runtime_category_by_era(_enriched(spark, tables_dir, MEASURES))
 
 
 def oscar_category_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films, total box office and mean known box office per award category."""
-    return analytics.oscar_category_box_office(_movies(spark, tables_dir, ["oscars_won", "box_office_millions"]))
+    return analytics.oscar_category_box_office(_movies(spark, tables_dir, TOTALS))
 
 
 def top_movies_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,17 +192,17 @@ def genre_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_source_correlation_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation and mean gap between audience and critic ratings per decade."""
-    return analytics.rating_source_correlation_by_decade(_enriched(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
+    return analytics.rating_source_correlation_by_decade(_enriched(spark, tables_dir, [*TOTALS, "rotten_tomatoes_pct"]))
 
 
 def critic_audience_gap_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty films whose audience and critic ratings disagree most."""
-    return analytics.critic_audience_gap_top(_cleaned(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
+    return analytics.critic_audience_gap_top(_cleaned(spark, tables_dir, [*TOTALS, "rotten_tomatoes_pct"]))
 
 
 def box_office_running_total_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box office per release year with the running total up to each year."""
-    return analytics.box_office_running_total_by_year(_movies(spark, tables_dir, ["box_office_millions"]))
+    return analytics.box_office_running_total_by_year(_movies(spark, tables_dir, TOTALS))
 
 
 def film_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +250,7 @@ def assert_rating_consistency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def out_of_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned films behind failing range checks, one row per film and check."""
-    return quality.out_of_range_rows(_cleaned(spark, tables_dir, ["imdb_rating", "rotten_tomatoes_pct"]))
+    return quality.out_of_range_rows(_cleaned(spark, tables_dir, [*TOTALS, "rotten_tomatoes_pct"]))
 
 
 def source_tests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ from marquee.operators.cleaning import dropped_by_keep_best, keep_best, reject_m
 REQUIRED = ["rank", "title", "year"]
 DEDUP_KEYS = ["movie_title", "release_year"]
 
+# Of rows tied on the rank, deduplication keeps the smallest by these in order.  The measures that most
+# queries total come first: they then read no more columns to keep the same row as all others.
+TOTALS = ["imdb_rating", "oscars_won", "box_office_millions"]
+MEASURES = [*TOTALS, "rotten_tomatoes_pct", "metacritic_score", "runtime_mins"]
+
 CLEANED_COLUMNS = [
     "movie_id", "movie_title", "release_year", "imdb_rating", "rotten_tomatoes_pct",
     "metacritic_score", "runtime_mins", "oscars_won", "box_office_millions", "genres_raw",
@@ -52,8 +57,7 @@ def normalized(raw: DataFrame) -> DataFrame:
         F.col("rank").alias("movie_id"),
         strip_marker("title").alias("movie_title"),
         F.col("year").alias("release_year"),
-        "imdb_rating", "rotten_tomatoes_pct", "metacritic_score", "runtime_mins", "oscars_won",
-        "box_office_millions",
+        *MEASURES,
         blank_to_null("genres").alias("genres_raw"),
         blank_to_null("director").alias("director_raw"),
         blank_to_null("main_actors").alias("actors_raw"),
@@ -109,8 +113,7 @@ def dedup_dropped_rows(raw: DataFrame) -> DataFrame:
         F.col("rank").alias("movie_id"),
         strip_marker("title").alias("movie_title"),
         F.col("year").alias("release_year"),
-        "imdb_rating", "rotten_tomatoes_pct", "metacritic_score", "runtime_mins", "oscars_won",
-        "box_office_millions",
+        *MEASURES,
         blank_to_null("genres").alias("genres_raw"),
         blank_to_null("director").alias("director_raw"),
         blank_to_null("main_actors").alias("actors_raw"),
@@ -187,9 +190,8 @@ cleaned AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY movie_title, release_year
-      ORDER BY movie_id, imdb_rating NULLS FIRST, rotten_tomatoes_pct NULLS FIRST,
-               metacritic_score NULLS FIRST, runtime_mins NULLS FIRST, oscars_won NULLS FIRST,
-               box_office_millions NULLS FIRST, genres_raw NULLS FIRST, director_raw NULLS FIRST,
+      ORDER BY movie_id, imdb_rating NULLS FIRST, oscars_won NULLS FIRST, box_office_millions NULLS FIRST,
+               rotten_tomatoes_pct NULLS FIRST, metacritic_score NULLS FIRST, runtime_mins NULLS FIRST, genres_raw NULLS FIRST, director_raw NULLS FIRST,
                actors_raw NULLS FIRST, country_raw NULLS FIRST, language_raw NULLS FIRST,
                loaded_at NULLS FIRST) AS rn
     FROM kept) WHERE rn = 1
