@@ -1,22 +1,24 @@
 """Licence detection by recognised sentences.
 
-Sentences of a text are normalised and looked up in a table of sentences known
-from licences and licence notices.  What remains of a document is the sequence
-of sentence identifiers, against which ordered rules are matched: a rule names
-a licence and the identifiers that stand for it one after the other, and what
-a rule has matched is not offered to the rules after it.
-
-Notices come with one sentence per line and wrapped over several lines, so
-every text is cut both ways.  Only recognised sentences leave the scan; text
+A table holds sentences known from licences and licence notices.  Texts are
+reduced to lower-case words with a mark wherever a sentence may begin or end:
+at line breaks and after full stops, colons and the like.  A known sentence is
+recognised between two marks, whatever marks lie within it, so wrapped lines,
+comment signs and inner punctuation do not matter.
+
+What remains of a document is the sequence of sentence identifiers, against
+which ordered rules are matched: a rule names a licence and the identifiers
+that stand for it one after the other, and what a rule has matched is not
+offered to the rules after it.  Only recognised sentences leave the scan; text
 is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised sentences of public licences and notices, by identifier.
+#: Words of sentences of public licences and notices, by identifier; ``*`` stands for a name of any words.
 SENTENCES = [
     ("mit_notice", "released under the mit license"),
     ("mit_notice", "licensed under the mit license"),
@@ -37,8 +39,9 @@ SENTENCES = [
     ("apache2_comply", "you may not use this file except in compliance with the license"),
     ("gpl3_notice", "this work is licensed under the gnu general public license version 3"),
     ("gpl3_notice", "licensed under the gnu general public license version 3"),
+    ("gpl3_notice", "spdx license identifier gpl 3 0"),
     ("gpl3_notice", "spdx license identifier gpl 3 0 only"),
-    ("gpl3_notice", "spdx license identifier gpl 3 0 or later"),
+    ("gpl3_later_notice", "spdx license identifier gpl 3 0 or later"),
     ("gpl_grant_v3", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                      "general public license as published by the free software foundation either version 3 of the "
                      "license or at your option any later version"),
@@ -53,6 +56,12 @@ SENTENCES = [
                    "the following disclaimer"),
     ("bsd_binary", "redistributions in binary form must reproduce the above copyright notice this list of conditions and "
                    "the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd_advertising", "all advertising materials mentioning features or use of this software must display the following "
+                        "acknowledgement"),
+    ("bsd_endorsement", "neither the name of * may be used to endorse or promote products derived from this software "
+                        "without specific prior written permission"),
+    ("bsd_endorsement", "the name of * may not be used to endorse or promote products derived from this software without "
+                        "specific prior written permission"),
     ("cc_by_nc4_notice", "licensed under cc by nc 4 0"),
     ("cc_by4_notice", "licensed under cc by 4 0"),
     ("cc_by_sa4_notice", "licensed under cc by sa 4 0"),
@@ -68,48 +77,46 @@ RULES = [
     ("Apache-2.0", ["apache2_notice"]),
     ("GPL-3.0-or-later", ["gpl_grant_v3", "gpl_warranty"]),
     ("GPL-3.0-or-later", ["gpl_grant_v3"]),
+    ("GPL-3.0-or-later", ["gpl3_later_notice"]),
     ("GPL-2.0-or-later", ["gpl_grant_v2", "gpl_warranty"]),
     ("GPL-2.0-or-later", ["gpl_grant_v2"]),
     ("GPL-3.0", ["gpl3_notice"]),
+    ("BSD-4-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_endorsement"]),
+    ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("CC-BY-NC-4.0", ["cc_by_nc4_notice"]),
     ("CC-BY-SA-4.0", ["cc_by_sa4_notice"]),
     ("CC-BY-4.0", ["cc_by4_notice"]),
 ]
 
-#: A sentence ends at a full stop or the like before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+#: Most characters of a name that ``*`` stands for.
+LONGEST_NAME = 300
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of characters other than letters and digits as one space."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def marked_words(text: Column) -> Column:
+    """Lower-case words of a text, parted by line feeds where a sentence may begin or end and by spaces elsewhere."""
+    marked = F.regexp_replace(F.lower(text), r"[.!?:;]\s", "\n")
+    plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", " ")
+    return F.concat(F.lit("\n"), F.regexp_replace(plain, r" ?\n[ \n]*+", "\n"), F.lit("\n"))
 
 
-def _constants(spark: SparkSession, rows: list[tuple[str, str]], first: str, second: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(a).alias(first), F.lit(b).alias(second)) for a, b in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(pairs))
+def _pattern(sentence: str) -> str:
+    """The known sentence with any marks between its words."""
+    return "[ \n]".join(rf"[\s\S]{{1,{LONGEST_NAME}}}?" if w == "*" else w for w in sentence.split())
 
 
-def _openings(sentences: list[tuple[str, str]]) -> str:
-    """Pattern of the first two words of the known sentences: few other sentences need normalising."""
-    sign = r"[^\p{L}\p{N}]"
-    starts = sorted({f"{sign}+".join(text.split()[:2]) for _, text in sentences})
-    return f"(?iu)^{sign}*(?:{'|'.join(starts)})"
+def recognised_sentences(text: Column, sentences: list[tuple[str, str]]) -> Column:
+    """Identifiers of the known sentences in a text, in order; of several that begin at one place, the longest."""
+    longest_first = sorted(sentences, key=lambda s: -len(s[1]))
+    # A list number such as "1)" or "(a)" may stand before a sentence.
+    known = rf"\n ?(?:[a-z0-9]{{1,2}} )?({'|'.join(_pattern(s) for _, s in longest_first)})(?= ?\n)"
+    found = F.regexp_extract_all(marked_words(text), F.lit(known), F.lit(1))
 
-
-def recognised_sentences(docs: DataFrame, sentences: list[tuple[str, str]], id_col: str, text_col: str) -> DataFrame:
-    """Rows (id, cut, position, sentence) for every known sentence found in a text."""
-    text = F.col(text_col)
-    cuts = F.array(
-        F.struct(F.lit("line").alias("cut"), F.split(text, r"(?<=[.!?:;])\s+|\n").alias("parts")),
-        F.struct(F.lit("wrapped").alias("cut"), F.split(text, SENTENCE_END).alias("parts")))
-    parts = (docs.select(F.col(id_col).alias("_id"), F.inline(cuts))
-             .select("_id", "cut", F.posexplode("parts").alias("position", "part"))
-             .where(F.col("part").rlike(_openings(sentences))))
-    known = F.broadcast(_constants(docs.sparkSession, sentences, "sentence", "_text"))
-    return parts.withColumn("_text", normalised(F.col("part"))).join(known, "_text").select(
-        "_id", "cut", "position", "sentence")
+    def identifier(hit: Column) -> Column:
+        words = F.translate(hit, "\n", " ")
+        return F.coalesce(*[F.when(words.rlike(f"^{_pattern(s)}$") if "*" in s else words == s, F.lit(name))
+                            for name, s in longest_first])
+    return F.transform(found, identifier)
 
 
 def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = None,
@@ -118,16 +125,13 @@ def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = Non
     """Documents that carry a licence: id, ``licenses`` in order of name, and the sentence ids found.
 
     Documents without a match, null and empty texts have no row.  Rows that
-    share an id count as one document and their sentences are put together.
+    share an id count as one document and their licences are put together.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    found = recognised_sentences(docs, sentences, id_col, text_col)
-    per_cut = found.groupBy("_id", "cut").agg(
-        F.array_sort(F.collect_set(F.struct("position", "sentence"))).alias("_found"))
-    ids = F.transform("_found", lambda s: s["sentence"])
+    found = (docs.select(F.col(id_col).alias("_id"), recognised_sentences(F.col(text_col), sentences).alias("sentences"))
+             .where(F.size("sentences") > 0))
     # Identifiers stand between single bars, so a rule's sequence is a plain substring.
-    per_cut = per_cut.select("_id", ids.alias("sentences"),
-                             F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|")).alias("_sequence"))
+    found = found.withColumn("_sequence", F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")))
     ordered = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("|" + "||".join(seq) + "|").alias("sequence"))
                         for name, seq in rules])
     start = F.struct(F.col("_sequence").alias("left"), F.array().cast("array<string>").alias("names"))
@@ -137,7 +141,7 @@ def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = Non
         return F.struct(F.when(hit, F.replace(acc["left"], rule["sequence"], F.lit("#"))).otherwise(acc["left"]).alias("left"),
                         F.when(hit, F.array_append(acc["names"], rule["name"])).otherwise(acc["names"]).alias("names"))
 
-    matched = per_cut.withColumn("names", F.aggregate(ordered, start, match, lambda acc: acc["names"]))
+    matched = found.withColumn("names", F.aggregate(ordered, start, match, lambda acc: acc["names"]))
     return (matched.groupBy("_id").agg(
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("licenses"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("sentences")))).alias("sentences"))
