@@ -13,6 +13,7 @@ from marquee.llm.decontamination import find_contamination
 from marquee.llm.jobs import CORPUS_SHARE, MOST_COPIES, SOURCE_WEIGHTS
 from marquee.llm.language_id import UNKNOWN, fit_language_model, predict_language
 from marquee.llm.line_dedup import drop_repeated_lines
+from marquee.llm.row_keys import row_key
 from marquee.llm.simhash import group_near_duplicates
 from marquee.llm.source_mix import mix_sources
 from marquee.sources.feed import read_named
@@ -36,18 +37,18 @@ def drop_repeated_line_passages(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every near-duplicate group, once."""
-    groups = group_near_duplicates(docs, shingle=4, max_bits=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-            .select(*COLUMNS).dropDuplicates(["doc_id"]))
+    """Keep the document of smallest id of every near-duplicate group, once; documents without an id come last."""
+    keyed = docs.select(*COLUMNS, F.struct(F.col("doc_id").isNull().alias("no_id"), row_key().alias("row")).alias("key"))
+    groups = group_near_duplicates(keyed, shingle=4, max_bits=4, id_col="key")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = find_contamination(docs, read_named(spark, sf_dir, "benchmark"))
-    found = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti").select(*COLUMNS)
+    keyed = docs.select(*COLUMNS, row_key().alias("key"))
+    leaks = find_contamination(keyed, read_named(spark, sf_dir, "benchmark"), id_col="key")
+    return keyed.join(leaks.select("key").distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

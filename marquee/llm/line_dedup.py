@@ -17,32 +17,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.row_keys import row_key
 from marquee.sources.storage import cut_lineage
 
 WINDOW = 3
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows (id, start, end, h1, h2): original line numbers of each window's ends and its hash."""
+    """Rows (key, start, end, h1, h2): original line numbers of each window's ends and its hash."""
     numbered = F.transform(F.split(F.col(text_col), "\n"),
                            lambda x, i: F.struct(i.alias("no"), F.btrim(x, F.lit(" \t\x0b\f\r")).alias("line")))
-    lines = docs.select(F.col(id_col).alias("id"), F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
+    lines = docs.select(row_key(id_col, text_col).alias("key"), F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
     at = [F.get("lines", F.col("k") + j) for j in range(WINDOW)]
     content = [x["line"] for x in at]
     return (lines.where(F.size("lines") >= WINDOW)
-            .select("id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("k"))
-            .select("id", at[0]["no"].alias("start"), at[-1]["no"].alias("end"),
+            .select("key", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("k"))
+            .select("key", at[0]["no"].alias("start"), at[-1]["no"].alias("end"),
                     F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit(1), *content).alias("h2")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, covered): per document with repeats, the numbers of the lines that they cover."""
+    """Rows (key, covered): per document with repeats, the numbers of the lines that they cover."""
     windows = _windows(docs, id_col, text_col)
-    first = (windows.groupBy("h1", "h2").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    first = (windows.groupBy("h1", "h2").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("h1", "h2", "first"))
-    later = windows.join(cut_lineage(first), ["h1", "h2"]).where(~F.struct("id", "start").eqNullSafe(F.col("first")))
-    return (later.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-            .select("id", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"]))))
+    later = windows.join(cut_lineage(first), ["h1", "h2"]).where(~F.struct("key", "start").eqNullSafe(F.col("first")))
+    return (later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            .select("key", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"]))))
                     .alias("covered")))
 
 
@@ -51,13 +52,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Adds ``n_lines`` and ``n_removed``, replacing columns of those names.  Null
     and empty texts and texts of under three lines stay as they are.  Rows that
-    share an id are taken for copies of one document and treated alike; a null
-    id comes before all others.
+    share id and text are taken for copies of one document and treated alike;
+    all others are documents of their own.  A null id comes before all others.
     """
     covered = repeated_lines(docs, id_col, text_col)
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(F.struct(*names).alias("d")).join(
-        covered, F.col(f"d.{id_col}").eqNullSafe(F.col("id")), "left")
+    joined = docs.select(F.struct(*names).alias("d"), row_key(id_col, text_col).alias("key")).join(covered, "key", "left")
     lines = F.split(F.col(f"d.{text_col}"), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("covered"))
     text = F.when(F.col("covered").isNull(), F.col(f"d.{text_col}")).otherwise(
