@@ -1,11 +1,12 @@
 """Finding benchmark passages in a corpus with spaced seeds.
 
-A seed is a mask over twelve consecutive words of which a third is ignored.
-The hash of the remaining words is looked up for every position of every
-document, so a passage is still found if words that the mask ignores were
-replaced; three masks ignore different places.  Each hit puts a document and a
-benchmark item next to each other, and the words around the hit are compared:
-four in five have to agree.
+A seed is a mask that looks at six of up to eleven consecutive words.  The hash
+of these words is looked up for every position of every document, so a passage
+is still found if words that the mask ignores were replaced.  Each hit puts a
+document and a benchmark item next to each other, and their words are compared:
+four in five have to agree, over the whole item or over any fifteen words of it.
+The three masks are chosen so that at least one of them fits every such passage,
+wherever the replaced words are.
 
 The benchmark's hashes are sent to every task in blocks of bounded size, so
 the corpus is never shuffled; only documents with hits leave the scan.
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from marquee.sources.storage import cut_lineage
 
-#: Places that each mask looks at; the three ignore different thirds.
-MASKS = [tuple(i for i in range(12) if i % 3 != r) for r in range(3)]
+#: Places that each mask looks at.  One of them at least avoids any 2 of 12, 3 of 15, 4 of 20 and 5 of 25 words.
+MASKS = [(0, 1, 2, 4, 5, 6), (0, 3, 5, 6, 7, 8), (0, 1, 2, 3, 7, 10)]
+#: Shortest item of which words may be replaced.
 SPAN = 12
 SHORTEST = 5
 OVERLAP = 15
@@ -37,10 +39,10 @@ def word_hashes(text: Column) -> Column:
 
 def _seeds(words: str, lengths: list[int]) -> Column:
     """Hashes that start at place ``i`` of ``words``: one per mask, and one per whole short length."""
-    def at(number: int, span: int, places) -> Column:
-        fits = F.col("i") + span <= F.size(words)
+    def at(number: int, span: int, places, least: int = 0) -> Column:
+        fits = (F.col("i") + span <= F.size(words)) & (F.size(words) >= least)
         return F.when(fits, F.xxhash64(F.lit(number), *[F.get(words, F.col("i") + k) for k in places]))
-    return F.array(*[at(m, SPAN, places) for m, places in enumerate(MASKS)],
+    return F.array(*[at(m, places[-1] + 1, places, SPAN) for m, places in enumerate(MASKS)],
                    *[at(100 + n, n, range(n)) for n in lengths])
 
 
@@ -85,12 +87,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     n = F.size("item_words")
     same = F.transform("item_words", lambda w, k: F.coalesce(
         F.get("words", k + F.col("first_word")) == w, F.lit(False)).cast("int"))
-    # The words around the seed, as far as the item goes.
-    around = F.least(n, F.lit(OVERLAP))
-    start = F.greatest(F.lit(0), F.least(F.col("j") - 1, n - around))
-    return (pairs.withColumn("_same", same).withColumn("_near", _total(F.slice("_same", start + 1, around)))
-            .where(F.col("_near") * 5 >= around * 4)
-            .select("id", "item", n.alias("item_words"), _total("_same").alias("shared_words"), "first_word")
+    part = F.least(n, F.lit(OVERLAP))
+    in_part = F.exists(F.sequence(F.lit(1), n - part + 1), lambda k: _total(F.slice("_same", k, part)) * 5 >= part * 4)
+    shared = F.col("shared_words")
+    return (pairs.withColumn("_same", same).withColumn("shared_words", _total("_same"))
+            .where((shared * 5 >= n * 4) | ((shared * 5 >= part * 4) & in_part))
+            .select("id", "item", n.alias("item_words"), "shared_words", "first_word")
             .groupBy("id", "item").agg(F.max(F.struct("shared_words", "item_words", (-F.col("first_word")).alias("p"))).alias("m"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "m.item_words", "m.shared_words",
                     (-F.col("m.p")).alias("first_word")))
