@@ -52,8 +52,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often every document goes into the mix, and the words that it brings."""
-    return mix_sources(docs, SOURCE_WEIGHTS, CORPUS_SHARE, MOST_COPIES)
+    """The documents of the mix, each with its ``copies``, its ``size`` in words and the words ``taken`` in all copies."""
+    keyed = docs.select(*COLUMNS, F.struct(row_key().alias("row"), "source").alias("key"))
+    mix = mix_sources(keyed, SOURCE_WEIGHTS, CORPUS_SHARE, MOST_COPIES, id_col="key").where("copies > 0")
+    # Exact copies share their draw, so any one of their rows will do.
+    counts = mix.select("key", "copies", "size", "taken").dropDuplicates(["key"])
+    return keyed.join(counts, "key").select(*COLUMNS, "copies", "size", "taken")
 
 
 STAGES = [

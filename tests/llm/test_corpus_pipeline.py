@@ -37,3 +37,13 @@ def test_documents_without_an_id_or_with_a_shared_one_stay(spark, benchmark_dir)
     leaky = docs.unionByName(table(spark, [(None, f"{texts[2]} {item}"), (5, f"{item} {texts[3]}")]))
     clean = corpus_pipeline.drop_benchmark_leaks(spark, leaky, folder)
     assert sorted(r.text for r in clean.collect()) == sorted([*texts, texts[0], texts[1]])
+
+
+def test_the_mix_holds_the_texts_that_it_takes(spark, scratch):
+    rng = random.Random(5)
+    rows = [(k if k % 9 else None, prose(rng, 20), "xx", [None, "a", "b", "c"][k % 4], k) for k in range(400)]
+    docs = spark.createDataFrame([*rows, rows[1]], SCHEMA)
+    mix = corpus_pipeline.mix_to_weights(spark, docs, scratch).collect()
+    assert {tuple(r)[:5] for r in mix} < set(rows) and len(mix) <= len(rows) + 1
+    assert all(r.copies > 0 and r.size == 20 and r.taken == 20 * r.copies for r in mix)
+    assert abs(sum(r.taken for r in mix) - 1.5 * 20 * 401) <= 4 * 20
