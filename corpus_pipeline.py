@@ -23,8 +23,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing language labels."""
-    found = predict_language(docs.select(*COLUMNS), fit_language_model(docs))
+    """Drop documents without a recognisable language; fill in missing language labels.
+
+    If no document is labelled there is nothing to learn from: only texts
+    without a letter go, and the labels stay null.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs.select(*COLUMNS), model)
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

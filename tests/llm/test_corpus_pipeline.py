@@ -47,3 +47,9 @@ def test_the_mix_holds_the_texts_that_it_takes(spark, scratch):
     assert {tuple(r)[:5] for r in mix} < set(rows) and len(mix) <= len(rows) + 1
     assert all(r.copies > 0 and r.size == 20 and r.taken == 20 * r.copies for r in mix)
     assert abs(sum(r.taken for r in mix) - 1.5 * 20 * 401) <= 4 * 20
+
+
+def test_wholly_unlabelled_documents_stay(spark, scratch):
+    docs = table(spark, [(1, "some words"), (2, None), (3, "12 !?"), (4, "слово")], lang=None)
+    kept = corpus_pipeline.identify_language(spark, docs, scratch).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None)]
