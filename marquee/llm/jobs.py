@@ -64,7 +64,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
-    judged = judge_quality(read_named(spark, tables_dir, "documents"))
+    judged = judge_quality(read_named(spark, tables_dir, "documents"), lang_col="lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "broken_rules")
 

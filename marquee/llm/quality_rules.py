@@ -18,6 +18,9 @@ from marquee.llm.words import is_blank, words
 
 WINDOW = 5
 
+#: Languages that ``STOP_WORDS`` has words of.
+LISTED = ["en", "de", "fr", "es"]
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = [
     "the", "be", "to", "of", "and", "that", "have", "with", "is", "in", "it", "for", "was", "on", "this",
@@ -69,16 +72,25 @@ def _repeated_window_words(starts: str) -> Column:
     return F.aggregate(gains, F.lit(0), lambda a, b: a + b).cast("long")
 
 
-def measure_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def _has_stop_words(text: Column, lang: Column) -> Column:
+    """Whether the stop words suit a text: by its label, and by its script, which must be mostly Latin."""
+    latin = F.regexp_count(text, F.lit(r"\p{IsLatin}+")) >= F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsLatin}]]+"))
+    return F.coalesce(F.lower(F.substring(lang, 1, 2)).isin(LISTED), F.lit(True)) & latin
+
+
+def measure_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
+                    lang_col: str | None = None) -> DataFrame:
     """The ``keep`` columns with the counts and ratios that the rules refer to.
 
     A null text counts as an empty one: all counts and ratios are 0.  Other
     columns of ``docs`` are ignored, whatever their names, and repeated rows
-    are measured one by one.
+    are measured one by one.  ``stop_word_ratio`` is null, and breaks no rule,
+    where the text's language has no stop words here.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     ids = [F.col(c) for c in keep]
-    base = docs.select(*ids, text.alias("_text"), words(text).alias("_words"),
+    lang = F.col(lang_col) if lang_col else F.lit(None).cast("string")
+    base = docs.select(*ids, text.alias("_text"), _has_stop_words(text, lang).alias("_listed"), words(text).alias("_words"),
                        F.filter(F.split(text, "\n"), lambda x: ~is_blank(x)).alias("_lines"))
     base = base.withColumn("_hashes", F.when(F.size("_words") >= WINDOW, _window_hashes(F.col("_words"))).otherwise(
         F.array().cast("array<bigint>")))
@@ -99,7 +111,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ..
         F.when(F.col("_starts").isNull(), F.lit(0)).otherwise(_repeated_window_words("_starts"))
         .cast("long").alias("n_repeat_words"),
         F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        n_lines.cast("long").alias("n_lines"),
+        n_lines.cast("long").alias("n_lines"), "_listed",
         F.size(F.filter("_lines", lambda x: F.ltrim(x).rlike(r"^[-*•]"))).alias("_bullets"),
         F.size(F.filter("_lines", lambda x: F.rtrim(x).rlike(r"(\.\.\.|…)$"))).alias("_ellipses"))
     ratios = {
@@ -107,8 +119,9 @@ def measure_quality(docs: DataFrame, text_col: str = "text", keep: tuple[str, ..
         "stop_word_ratio": ("n_stop_words", "n_words"), "duplicate_line_ratio": ("n_dup_lines", "n_lines"),
         "bullet_line_ratio": ("_bullets", "n_lines"), "ellipsis_line_ratio": ("_ellipses", "n_lines"),
     }
-    return counted.withColumns({k: _ratio(F.col(a), F.col(b)) for k, (a, b) in ratios.items()}).drop(
-        "_bullets", "_ellipses")
+    measured = counted.withColumns({k: _ratio(F.col(a), F.col(b)) for k, (a, b) in ratios.items()})
+    return measured.withColumn("stop_word_ratio", F.when(F.col("_listed"), F.col("stop_word_ratio"))).drop(
+        "_bullets", "_ellipses", "_listed")
 
 
 def broken_rules(rules: list[Rule]) -> Column:
@@ -121,13 +134,13 @@ def broken_rules(rules: list[Rule]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, text_col: str = "text",
-                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                  keep: tuple[str, ...] = ("doc_id",), lang_col: str | None = None) -> DataFrame:
     """Measures of every document, the rules it breaks and whether it stays.
 
     ``base_failed`` marks documents of under ten words, or with over a fifth of
     their words in repeated five-word windows; they never stay.
     """
-    measured = measure_quality(docs, text_col, keep)
+    measured = measure_quality(docs, text_col, keep, lang_col)
     return (measured
             .withColumn("base_failed", (F.col("n_words") < 10)
                         | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20))
