@@ -8,8 +8,10 @@ four in five have to agree, over the whole item or over any fifteen words of it.
 The three masks are chosen so that at least one of them fits every such passage,
 wherever the replaced words are.
 
-The benchmark's hashes are sent to every task in blocks of bounded size, so
-the corpus is never shuffled; only documents with hits leave the scan.
+The benchmark's hashes are sent to every task in blocks of bounded size.  Hits
+are reduced to the distinct places at which an item may begin, without any
+text; the words join them once per document.  So a text of one word over and
+over costs no more than its length.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.row_keys import row_key
 from marquee.sources.storage import cut_lineage
 
 #: Places that each mask looks at.  One of them at least avoids any 2 of 12, 3 of 15, 4 of 20 and 5 of 25 words.
@@ -37,23 +40,43 @@ def word_hashes(text: Column) -> Column:
         F.transform(F.split(plain, " "), lambda w: F.xxhash64(w)))
 
 
-def _seeds(words: str, lengths: list[int]) -> Column:
-    """Hashes that start at place ``i`` of ``words``: one per mask, and one per whole short length."""
-    def at(number: int, span: int, places, least: int = 0) -> Column:
-        fits = (F.col("i") + span <= F.size(words)) & (F.size(words) >= least)
-        return F.when(fits, F.xxhash64(F.lit(number), *[F.get(words, F.col("i") + k) for k in places]))
-    return F.array(*[at(m, places[-1] + 1, places, SPAN) for m, places in enumerate(MASKS)],
-                   *[at(100 + n, n, range(n)) for n in lengths])
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda x, y: x + y)
 
 
-def _total(numbers: Column | str) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda x, y: x + y)
+def _hits(words: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
+    """Rows (keys, i, seed): at every place ``i``, one hash per mask that fits and one per whole short length."""
+    def at(i: Column, number: int, span: int, places, least: int = 0) -> Column:
+        fits = (i + span <= F.size("words")) & (F.size("words") >= least)
+        return F.when(fits, F.xxhash64(F.lit(number), *[F.get(F.col("words"), i + k) for k in places]))
 
+    def seeds(i: Column) -> Column:
+        return F.array(*[at(i, m, places[-1] + 1, places, SPAN) for m, places in enumerate(MASKS)],
+                       *[at(i, 100 + n, n, range(n)) for n in lengths])
+    each = len(MASKS) + len(lengths)
+    # The words stay behind, so a place costs the same in a text of any length.
+    return (words.where(F.size("words") >= SHORTEST)
+            .select(*keys, F.posexplode(F.flatten(F.transform(F.sequence(F.lit(0), F.size("words") - SHORTEST), seeds))).alias("at", "seed"))
+            .where("seed is not null").select(*keys, F.expr(f"cast(at div {each} as int)").alias("i"), "seed"))
 
-def _hits(words: DataFrame, lengths: list[int]) -> DataFrame:
-    starts = words.where(F.size("words") >= SHORTEST).select(
-        "*", F.explode(F.sequence(F.lit(0), F.size("words") - SHORTEST)).alias("i"))
-    return starts.select("*", F.explode(_seeds("words", lengths)).alias("seed")).where("seed is not null")
+
+def _best_place(places: str, words: Column, item_words: str) -> Column:
+    """Of the places at which the item may begin, the one with most shared words: (shared, sure, -place); null if none will do."""
+    n = F.size(item_words)
+    part = F.least(n, F.lit(OVERLAP))
+
+    def judge(same: Column, place: Column) -> Column:
+        shared = _total(same)
+        in_part = F.exists(F.sequence(F.lit(1), n - part + 1), lambda k: _total(F.slice(same, k, part)) * 5 >= part * 4)
+        return F.struct(shared.alias("shared"), ((shared * 5 >= n * 4) | ((shared * 5 >= part * 4) & in_part)).alias("sure"),
+                        (-place).alias("p"))
+
+    def check(own: Column, place: Column) -> Column:
+        same = F.transform(item_words, lambda w, k: F.coalesce(F.get(own, k + place) == w, F.lit(False)).cast("int"))
+        return F.get(F.transform(F.array(same), lambda s: judge(s, place)), F.lit(0))
+    # The one-element array binds the words to a name, so they are hashed once.
+    judged = F.get(F.transform(F.array(words), lambda own: F.transform(places, lambda p: check(own, p))), F.lit(0))
+    return F.array_max(F.filter(judged, lambda c: c["sure"]))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -64,35 +87,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     places, ``first_word`` is the place of the item's first word in the
     document (below 0 if the document has the item's later part only).  Items
     of five to eleven words are found only whole and unchanged; shorter ones,
-    null and empty texts are never found.  Rows that share an id count as one
-    document.
+    null and empty texts are never found.  Rows that share id and text count as
+    one document, all others as documents of their own.
     """
     items = cut_lineage(benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
                         .where(F.size("words") >= SHORTEST).distinct())
     lengths = [r[0] for r in items.where(F.size("words") < SPAN).select(F.size("words").alias("n")).distinct()
                .orderBy("n").collect()]
-    seeds = _hits(items, lengths)
+    seeds = _hits(items, ["item", "words"], lengths)
     # A short item is looked up whole, not by its parts.
     own_length = F.when(F.size("words") < SPAN, F.col("i") == 0).otherwise(F.lit(True))
     seeds = cut_lineage(seeds.where(own_length).select("seed", "item", F.col("i").alias("j"),
                                                        F.xxhash64("words").alias("version")))
-    texts = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
     blocks = max(1, -(-seeds.count() // BLOCK_SEEDS))
-    found = [_hits(texts, lengths).join(F.broadcast(seeds.where(F.pmod("seed", F.lit(blocks)) == b)), "seed")
-             .select("id", "item", "version", "words", "j", (F.col("i") - F.col("j")).alias("first_word"))
+    found = [_hits(hashed, ["key"], lengths).join(F.broadcast(seeds.where(F.pmod("seed", F.lit(blocks)) == b)), "seed")
+             .select("key", "item", "version", (F.col("i") - F.col("j")).alias("place"))
              for b in range(blocks)]
-    hits = reduce(DataFrame.unionByName, found)
+    places = cut_lineage(reduce(DataFrame.unionByName, found).groupBy("key", "item", "version")
+                         .agg(F.collect_set("place").alias("places")))
     versions = items.select(F.col("item").alias("_item"), F.col("words").alias("item_words"), F.xxhash64("words").alias("version"))
-    pairs = hits.join(versions, "version").where(F.col("item").eqNullSafe(F.col("_item")))
-    n = F.size("item_words")
-    same = F.transform("item_words", lambda w, k: F.coalesce(
-        F.get("words", k + F.col("first_word")) == w, F.lit(False)).cast("int"))
-    part = F.least(n, F.lit(OVERLAP))
-    in_part = F.exists(F.sequence(F.lit(1), n - part + 1), lambda k: _total(F.slice("_same", k, part)) * 5 >= part * 4)
-    shared = F.col("shared_words")
-    return (pairs.withColumn("_same", same).withColumn("shared_words", _total("_same"))
-            .where((shared * 5 >= n * 4) | ((shared * 5 >= part * 4) & in_part))
-            .select("id", "item", n.alias("item_words"), "shared_words", "first_word")
-            .groupBy("id", "item").agg(F.max(F.struct("shared_words", "item_words", (-F.col("first_word")).alias("p"))).alias("m"))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "m.item_words", "m.shared_words",
-                    (-F.col("m.p")).alias("first_word")))
+    pairs = places.join(versions, "version").where(F.col("item").eqNullSafe(F.col("_item")))
+    checked = (texts.join(pairs, "key")
+               .select("key", "item", F.size("item_words").alias("n"),
+                       _best_place("places", word_hashes(F.col("text")), "item_words").alias("best"))
+               .where("best is not null"))
+    return (checked.groupBy("key", "item").agg(F.max(F.struct("best.shared", F.col("n").alias("item_words"), "best.p")).alias("m"))
+            .select(F.col("key.id").alias(id_col), F.col("item").alias(item_col), "m.item_words",
+                    F.col("m.shared").alias("shared_words"), (-F.col("m.p")).alias("first_word")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import find_contamination
+from marquee.llm.jaccard_join import group_by_shared_shingles
 from marquee.llm.language_id import fit_language_model, held_out, predict_language
 from marquee.llm.license_scan import find_licenses
 from marquee.llm.line_dedup import drop_repeated_lines
@@ -90,3 +91,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(basic))
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in basic],
                         F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shingles and group of every document, linked where four shingles in five are shared."""
+    return group_by_shared_shingles(read_named(spark, tables_dir, "documents"))

@@ -54,6 +54,9 @@ PROVIDER_RULES = [
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 ]
 
+#: Largest set of characters of which each becomes an alternative.
+SMALL_SET = 8
+
 Query = frozenset  # of alternatives, each a frozenset of trigrams that all have to occur
 
 
@@ -80,6 +83,8 @@ def _walk(tree) -> list[list[str]]:
     for kind, value in tree:
         if kind is op.LITERAL:
             follow([[chr(value).lower()]])
+        elif kind is op.IN and len(value) <= SMALL_SET and all(k is op.LITERAL for k, _ in value):
+            follow([[chr(c).lower()] for _, c in value])
         elif kind is op.SUBPATTERN:
             follow(_walk(value[-1]))
         elif kind is op.BRANCH:
