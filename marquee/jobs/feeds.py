@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.star import _cleaned, _enriched, _raw
-from marquee.plans import approximate, build, ingest, network, profiling, staging, uploads
+from marquee.plans import approximate, build, ingest, matching, named_tables, network, profiling, staging, uploads
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
 from marquee.sources.feed import RAW_SCHEMA
@@ -51,7 +51,7 @@ def load_raw_table(spark: SparkSession, lines: DataFrame, root: str, loaded_at=N
 
 def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed lines into a freshly published raw table and return it."""
-    root = f"{shared_root(spark)}/ingest/{new_run_id()}"
+    root = f"{shared_root(spark)}/ingest/{input_key(tables_dir)}"
     load = load_raw_table(spark, _lines(spark, tables_dir), root)
     log.info("loaded %d rows into %s, rejected %d lines into %s", load["accepted"], load["raw"],
              load["rejected"], load["rejects"])
@@ -73,10 +73,10 @@ def ingest_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_file_summary(_lines(spark, tables_dir))
 
 
-def land_feed_csv(spark: SparkSession, tables_dir: str, add_timestamp: bool = False) -> DataFrame:
-    """Land the raw table as CSV in a new folder and reconcile the landed rows."""
+def land_feed_csv(spark: SparkSession, tables_dir: str, add_timestamp: bool = False, root: str | None = None) -> DataFrame:
+    """Land the raw table as CSV under ``root``, by default a new folder, and reconcile the landed rows."""
     raw = _raw(spark, tables_dir)
-    root = f"{shared_root(spark)}/landing/{new_run_id()}"
+    root = root or f"{shared_root(spark)}/landing/{new_run_id()}"
     location = land(raw, root, add_timestamp=add_timestamp)
     return reconcile(raw, spark, location)
 
@@ -131,6 +131,16 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.near_duplicate_titles(staging.film_keys(_raw(spark, tables_dir)))
 
 
+def same_team_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of films made by almost the same people."""
+    return matching.same_team_films(_cleaned(spark, tables_dir, ["director_raw", "actors_raw"]))
+
+
+def misspelled_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of titles of one year that a single typing error sets apart."""
+    return matching.misspelled_titles(staging.film_keys(_raw(spark, tables_dir)))
+
+
 def unstripped_dup_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned films whose titles still carry a duplicate marker in another form."""
     return profiling.unstripped_dup_markers(staging.film_keys(_raw(spark, tables_dir)))
@@ -183,6 +193,12 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def publish_star_tables(spark: SparkSession, tables_dir: str, namespace: str = "marquee") -> DataFrame:
+    """Build the star schema and let its lasting table names in ``namespace`` stand for the new build."""
+    root = f"{shared_root(spark)}/named/{input_key(tables_dir)}"
+    return named_tables.publish_star_tables(_raw(spark, tables_dir), root, namespace)
+
+
 def daily_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed lines, then rebuild and test the star schema from them."""
     root = f"{shared_root(spark)}/refresh/{input_key(tables_dir)}"

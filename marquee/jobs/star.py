@@ -222,25 +222,29 @@ def year_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ quality
 
-def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, tables_dir: str,
+                        expected_rows: int = quality.DEFAULT_EXPECTED_ROWS) -> DataFrame:
     """The thirteen advisory checks on cleaned and enriched films."""
     cleaned = _cleaned(spark, tables_dir)
-    return quality.data_quality_report(cleaned, staging.stg_movies_enriched(cleaned))
+    return quality.data_quality_report(cleaned, staging.stg_movies_enriched(cleaned), expected_rows)
 
 
-def quality_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_failures(spark: SparkSession, tables_dir: str,
+                     expected_rows: int = quality.DEFAULT_EXPECTED_ROWS) -> DataFrame:
     """Quality report checks whose status is FAIL."""
-    return quality.quality_failures(data_quality_report(spark, tables_dir))
+    return quality.quality_failures(data_quality_report(spark, tables_dir, expected_rows))
 
 
-def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_summary(spark: SparkSession, tables_dir: str,
+                    expected_rows: int = quality.DEFAULT_EXPECTED_ROWS) -> DataFrame:
     """Passed and failed quality checks per category, informational rows left out."""
-    return quality.quality_summary(data_quality_report(spark, tables_dir))
+    return quality.quality_summary(data_quality_report(spark, tables_dir, expected_rows))
 
 
-def assert_movie_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assert_movie_count(spark: SparkSession, tables_dir: str,
+                       expected_rows: int = quality.DEFAULT_EXPECTED_ROWS) -> DataFrame:
     """One row with the film count when the film dimension does not hold the expected number."""
-    return quality.assert_movie_count(_movies(spark, tables_dir, []))
+    return quality.assert_movie_count(_movies(spark, tables_dir, []), expected_rows)
 
 
 def assert_rating_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
     current = held = None
     if version:
         current, held = spark.read.parquet(f"{version}/films"), spark.read.parquet(f"{version}/loads")
-        loads = loads.join(held, ["loaded_at", "rows"], "left_anti")
+        same = loads["loaded_at"].eqNullSafe(held["loaded_at"]) & (loads["rows"] == held["rows"])
+        loads = loads.join(held, same, "left_anti")
     if most_loads is not None:
         loads = loads.orderBy("loaded_at").limit(most_loads)
     if version is None or loads.limit(1).count():
@@ -64,9 +65,10 @@ def incremental_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
         new = f"{table_path}/{new_run_id()}"
         loads.write.parquet(f"{new}/new_loads")
         merged = spark.read.parquet(f"{new}/new_loads")
-        listed = merged if held is None else held.join(merged, "loaded_at", "left_anti").unionByName(merged)
+        listed = merged if held is None else held.join(
+            merged, held["loaded_at"].eqNullSafe(merged["loaded_at"]), "left_anti").unionByName(merged)
         listed.write.parquet(f"{new}/loads")
-        rows = raw.join(merged.select("loaded_at"), "loaded_at", "left_semi")
+        rows = raw.join(merged, raw["loaded_at"].eqNullSafe(merged["loaded_at"]), "left_semi")
         merge_rows(current, rows).write.parquet(f"{new}/films")
         current = spark.read.parquet(f"{new}/films")
     return current.withColumn("dbt_updated_at", F.current_timestamp()).select(*staging.CLEANED_COLUMNS)

@@ -111,7 +111,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _to_bigint(c: Column) -> Column:
     """Decimal text rounded half away from zero to a BIGINT; NULL if it does not fit."""
-    return F.round(c.try_cast("decimal(38,18)"), 0).try_cast("bigint")
+    # The first decimal digit decides; further ones must not round it up before.
+    short = F.regexp_replace(c, r"(\.\d)\d+$", "$1")
+    return F.round(short.try_cast("decimal(38,18)"), 0).try_cast("bigint")
 
 
 def read_landed_lines(spark, path: str, header: str) -> DataFrame:

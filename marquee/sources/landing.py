@@ -35,14 +35,22 @@ def csv_field(c: Column, data_type: T.DataType) -> Column:
         text = F.when(needs_quotes, quoted).otherwise(c)
     elif isinstance(data_type, (T.DoubleType, T.FloatType)):
         plain = c.cast("string")
-        # Spark prints large and small doubles in E notation; spell those out.
-        spelled = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-        text = F.when(plain.contains("E"), spelled).otherwise(plain)
+        text = F.when(plain.contains("E"), _spelled_out(plain)).otherwise(plain)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
 
 
+def _spelled_out(number: Column) -> Column:
+    """A number in E notation, such as ``-1.5E-20``, with all its digits."""
+    digits = F.regexp_replace(F.regexp_extract(number, r"([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(number, r"E(.+)$", 1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat_ws(".", F.substr(whole, F.lit(1), power + 1), F.nullif(F.substr(whole, power + 2, F.length(whole)), F.lit("")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.concat(F.regexp_extract(number, "^-?", 0), F.when(power < 0, small).otherwise(large))
+
+
 def csv_line(df: DataFrame, columns: list[str]) -> Column:
     return F.concat_ws(",", *[csv_field(F.col(c), df.schema[c].dataType) for c in columns])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import ingest
 from marquee.sources.feed import CHART_COLUMNS, CHART_HEADER, RAW_FIELDS
-from marquee.sources.landing import file_inventory, land, reconcile
+from marquee.sources.landing import csv_field, file_inventory, land, reconcile
 from marquee.sources.storage import new_run_id
 
 INTS = {n for n, t in RAW_FIELDS if t.typeName() == "long"}
@@ -167,3 +167,15 @@ def test_file_inventory(spark, sf0001, scratch):
     assert files and all(f["object_key"].startswith("file:") or f["object_key"].startswith("/") for f in files)
     assert any(location.split("/")[-1] in f["object_key"] for f in files)
     assert file_inventory(spark, os.path.join(scratch, "missing-" + new_run_id())).count() == 0
+
+
+def test_numbers_at_the_edge_of_rounding_and_notation(spark):
+    line = "1,T,{},G,D,A,C,{},80,100,L,0,1,50"
+    rows = [("0.4999999999999999999", "1"), ("0.5", "2"), ("-0.5", "3"), ("1.49", "4")]
+    lines = spark.createDataFrame([("f", 2 + i, line.format(*r)) for i, r in enumerate(rows)], "file_path string, line_no long, line string")
+    assert sorted((r.imdb_rating, r.year) for r in ingest.accepted_rows(ingest.parsed_lines(lines), None).collect()) == [
+        (1.0, 0), (2.0, 1), (3.0, -1), (4.0, 1)]
+    values = [1e21, 1.5e-20, -1.25e-5, 12345678.9, 1.234567890123e7, 1e7, 0.1, -2.5e300, 5e-324, 0.0]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in table.select(csv_field(F.col("v"), table.schema["v"].dataType)).collect()]
+    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
