@@ -189,6 +189,12 @@ def sketch_links(run: pa.Table, percent: int) -> list[tuple[int, int]]:
     return _hang_together(near, len(n))
 
 
+def _sets(run: pa.Table) -> list[np.ndarray]:
+    """The sets of a run as views of one array."""
+    content = run["content"].combine_chunks()
+    return np.split(content.flatten().to_numpy(), np.cumsum(np.asarray(content.value_lengths()))[:-1])
+
+
 class Region:
     """Sets of one region with an index from shingles to sets."""
 
@@ -272,8 +278,7 @@ def group_by_shared_shingles(docs: DataFrame, size: int = 5, percent: int = 80,
     members = cut_lineage(texts.join(regions, ["t1", "t2"]).select(F.col("component").alias("region"), "node", "text")
                           .mapInArrow(sets, "region long, node long, content array<long>"))
     links = _in_blocks(members, "region", REGION).mapInArrow(
-        lambda b: _grouped(b, ["region", "block"], lambda run: region_links(
-            [np.array(s, np.int64) for s in run["content"].to_pylist()], percent)), "a long, b long").distinct()
+        lambda b: _grouped(b, ["region", "block"], lambda run: region_links(_sets(run), percent)), "a long, b long").distinct()
     found = link_components(cut_lineage(links))
     labels = cut_lineage(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("root")))
     rooted = signed.select("id", "n", "digest").join(labels, "digest", "left")
