@@ -31,6 +31,8 @@ SPAN = 12
 SHORTEST = 5
 OVERLAP = 15
 BLOCK_SEEDS = 1_000_000
+#: Words of a text that are looked up together.
+PART = 256
 
 
 def word_hashes(text: Column) -> Column:
@@ -46,18 +48,19 @@ def _total(numbers: Column) -> Column:
 
 def _hits(words: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
     """Rows (keys, i, seed): at every place ``i``, one hash per mask that fits and one per whole short length."""
-    def at(i: Column, number: int, span: int, places, least: int = 0) -> Column:
-        fits = (i + span <= F.size("words")) & (F.size("words") >= least)
-        return F.when(fits, F.xxhash64(F.lit(number), *[F.get(F.col("words"), i + k) for k in places]))
-
-    def seeds(i: Column) -> Column:
-        return F.array(*[at(i, m, places[-1] + 1, places, SPAN) for m, places in enumerate(MASKS)],
-                       *[at(i, 100 + n, n, range(n)) for n in lengths])
-    each = len(MASKS) + len(lengths)
-    # The words stay behind, so a place costs the same in a text of any length.
-    return (words.where(F.size("words") >= SHORTEST)
-            .select(*keys, F.posexplode(F.flatten(F.transform(F.sequence(F.lit(0), F.size("words") - SHORTEST), seeds))).alias("at", "seed"))
-            .where("seed is not null").select(*keys, F.expr(f"cast(at div {each} as int)").alias("i"), "seed"))
+    def at(number: int, span: int, places, least: int = 0) -> Column:
+        fits = (F.col("k") + span <= F.size("_part")) & (F.col("_n") >= least)
+        return F.when(fits, F.xxhash64(F.lit(number), *[F.get("_part", F.col("k") + p) for p in places]))
+    seeds = F.array(*[at(m, places[-1] + 1, places, SPAN) for m, places in enumerate(MASKS)],
+                    *[at(100 + n, n, range(n)) for n in lengths])
+    # Places carry a short part of the text with them, so each costs the same in a text of any length.
+    overlap = max(SPAN, *lengths, 0) - 1
+    parts = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(PART)), lambda start: F.struct(
+        start.alias("start"), F.slice("words", start + 1, F.lit(PART + overlap)).alias("part")))
+    return (words.where(F.size("words") >= SHORTEST).select(*keys, F.size("words").alias("_n"), F.explode(parts).alias("_p"))
+            .select(*keys, "_n", F.col("_p.start").alias("_start"), F.col("_p.part").alias("_part"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(PART), F.size("_part")) - 1)).alias("k"))
+            .select(*keys, (F.col("_start") + F.col("k")).alias("i"), F.explode(seeds).alias("seed")).where("seed is not null"))
 
 
 def _best_place(places: str, words: Column, item_words: str) -> Column:
