@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.jobs.star import _cleaned, _enriched, publish_mart
-from marquee.plans import drilldown, history, identities, member_keys
+from marquee.plans import drilldown, history, identities, load_summaries, member_keys
 from marquee.plans.staging import TOTALS
 from marquee.sources.feed import film_feed, read_named
 from marquee.sources.storage import cut_lineage
@@ -21,6 +21,24 @@ def film_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_mart(spark, "film_version_history", history.film_version_history(film_feed(spark, tables_dir)))
 
 
+def monthly_box_office_chart(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    """The films of highest box office as known at the end of each month, with their position a month earlier."""
+    raw = film_feed(spark, tables_dir)
+    return history.monthly_box_office_chart(history.film_version_history(raw), history.chart_months(raw), size)
+
+
+def rolling_distinct_people(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Publish one summary of the named people per load date; answer every span of dates from the summaries."""
+    summaries = publish_mart(spark, "people_summaries", load_summaries.people_summaries(film_feed(spark, tables_dir)))
+    return load_summaries.rolling_distinct_people(summaries, days)
+
+
+def measure_distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the distribution of each measure per load date; compare each date with all earlier ones."""
+    summaries = publish_mart(spark, "measure_summaries", load_summaries.measure_summaries(film_feed(spark, tables_dir)))
+    return load_summaries.measure_distribution_shift(summaries)
+
+
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the rows that arrived after the load they are stamped with; return their counts per date."""
     arrived = cut_lineage(history.arrivals(read_named(spark, tables_dir, "feed_arrivals")))

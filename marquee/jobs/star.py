@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analytics, marts, quality, staging, star
+from marquee.plans import analytics, clustering, marts, quality, staging, star
 from marquee.plans.staging import MEASURES, TOTALS
 from marquee.sources.feed import film_feed
-from marquee.sources.storage import cut_lineage, shared_root
+from marquee.sources.storage import cut_lineage, new_run_id, shared_root
 from marquee.sources.tables import publish_table
 
 
@@ -117,6 +117,14 @@ def fact_movie_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_mart(spark, "fact_movie_performance", marts.fact_movie_performance(_movies(spark, tables_dir, MEASURES)))
 
 
+def cluster_film_facts(spark: SparkSession, tables_dir: str, parts: int = 64) -> DataFrame:
+    """Publish the fact in tiles of neighbouring years and ratings; return what each stored tile holds."""
+    facts = marts.fact_movie_performance(_movies(spark, tables_dir, MEASURES))
+    path = f"{shared_root(spark)}/marts/film_fact_tiles/{new_run_id()}"
+    clustering.write_tiles(cut_lineage(facts), path, parts)
+    return clustering.tile_ranges(spark.read.parquet(path))
+
+
 # ------------------------------------------------------------------ analytics
 
 def box_office_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How films change from load to load: chart positions, versions and late rows."""
+"""How films change from load to load: chart positions, versions, monthly charts and late rows."""
 
 from __future__ import annotations
 
@@ -55,6 +55,36 @@ def film_version_history(raw: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
+def chart_months(raw: DataFrame) -> list:
+    """First days of the calendar months in which any row is stamped, ascending; twelve a year at most."""
+    months = raw.select(F.trunc("loaded_at", "month").alias("month")).where("month IS NOT NULL").distinct()
+    return sorted(r.month for r in months.collect())
+
+
+def monthly_box_office_chart(versions: DataFrame, months: list, size: int = 100) -> DataFrame:
+    """The ``size`` films of highest box office as known at the end of each of ``months``, ties included.
+
+    A version stands in every chart from its month to the one before its
+    successor's.  It is copied to these months where it is stored, and each task
+    keeps its own leaders of a month only, so the exchange carries about
+    ``size`` rows per task and month, however many films there are.
+    """
+    box = F.col("box_office_millions")
+    chart = F.array(*[F.struct(F.lit(i).alias("nth"), F.lit(m).alias("month")) for i, m in enumerate(months)])
+    if not months:
+        chart = chart.cast("array<struct<nth:int,month:date>>")
+    first, successor = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    valid = F.filter(chart, lambda m: (m["month"] >= first) & (successor.isNull() | (m["month"] < successor)))
+    position = F.rank().over(Window.partitionBy("month").orderBy(F.desc("box_office_millions")))
+    leaders = (versions.where(box.isNotNull() & ~F.isnan(box))
+               .select(*DEDUP_KEYS, "movie_id", "box_office_millions", F.inline(valid))
+               .withColumn("position", position).where(F.col("position") <= size))
+    before = F.lag(F.struct("nth", "position")).over(Window.partitionBy(*DEDUP_KEYS).orderBy("nth"))
+    return leaders.withColumn("before", before).select(
+        "month", F.col("position").cast("long").alias("position"), *DEDUP_KEYS, "movie_id", "box_office_millions",
+        F.when(F.col("before.nth") == F.col("nth") - 1, F.col("before.position")).cast("long").alias("previous_position"))
+
+
 def arrivals(journal: DataFrame) -> DataFrame:
     """Each arrival once, with ``days_late``: by how much its load stamp precedes its delivery, else NULL."""
     once = (journal.groupBy("arrival_id").agg(F.min(F.struct("loaded_at", "delivered_at", "rank")).alias("a"))
@@ -121,3 +151,16 @@ late AS (SELECT *, CASE WHEN loaded_at < delivered_at
 SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows, count(days) AS late_rows,
        avg(days) AS mean_days_late, max(days) AS max_days_late
 FROM late GROUP BY 1 HAVING count(days) > 0"""
+
+MONTHLY_BOX_OFFICE_CHART_SQL = f"""
+WITH months AS (SELECT month, row_number() OVER (ORDER BY month) AS nth
+                FROM (SELECT DISTINCT CAST(date_trunc('month', loaded_at) AS DATE) AS month FROM film_feed)),
+versions AS ({FILM_VERSION_HISTORY_SQL}),
+known AS (SELECT month, nth, v.* FROM months JOIN versions v ON date_trunc('month', valid_from) <= month
+          QUALIFY row_number() OVER (PARTITION BY month, movie_title, release_year ORDER BY version DESC) = 1),
+charts AS (SELECT *, rank() OVER (PARTITION BY month ORDER BY box_office_millions DESC) AS position
+           FROM known WHERE box_office_millions IS NOT NULL AND NOT isnan(box_office_millions) QUALIFY position <= 100)
+SELECT c.month, c.position, c.movie_title, c.release_year, c.movie_id, c.box_office_millions,
+       b.position AS previous_position
+FROM charts c LEFT JOIN charts b
+  ON b.nth = c.nth - 1 AND b.movie_title = c.movie_title AND b.release_year = c.release_year"""
