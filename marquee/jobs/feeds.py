@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.star import _cleaned, _enriched, _raw
-from marquee.plans import approximate, build, ingest, matching, named_tables, network, profiling, staging, uploads
+from marquee.plans import (approximate, build, incremental, ingest, matching, named_tables, network, profiling, staging,
+                           uploads)
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
 from marquee.sources.feed import RAW_SCHEMA
@@ -213,10 +214,24 @@ def resume_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the daily loads that the lasting film table of this input lacks; return the table."""
-    from marquee.plans.incremental import incremental_upsert
-
     root = f"{shared_root(spark)}/incremental/{input_key(tables_dir)}"
-    return incremental_upsert(spark, _raw(spark, tables_dir), root)
+    return incremental.incremental_upsert(spark, _raw(spark, tables_dir), root)
+
+
+def withdraw_load(spark: SparkSession, tables_dir: str, load: datetime | None = None) -> DataFrame:
+    """Take one load, by default the earliest, out of a film table of its own; return the films that change.
+
+    The table keeps the load out of later merges.  It is not the one of
+    ``incremental_feed_upsert``, which holds all loads.
+    """
+    raw = _raw(spark, tables_dir)
+    root = f"{shared_root(spark)}/without_withdrawn/{input_key(tables_dir)}"
+    # The text of the time is the same in every time zone.
+    out = (raw.agg(F.min("loaded_at").alias("loaded_at")) if load is None else
+           spark.range(1).select(F.lit(load.isoformat()).cast("timestamp_ntz").alias("loaded_at")))
+    incremental.incremental_upsert(spark, raw, root)
+    incremental.withdraw_load(spark, raw, root, out)
+    return incremental.withdrawal_report(raw, out)
 
 
 def rating_drift_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
