@@ -4,7 +4,7 @@ Every source gets a target number of words.  Its documents are all taken as
 many whole times as fit, and the rest is filled by a sample without
 replacement: each document draws random odds u / (1 - u), divides them by its
 inclusion odds p / (1 - p), and the documents with the lowest ranks are taken
-until the source's target is met.  Draws are hashes of the document's id, so a
+until the source's target is met.  Draws are hashes of the document's id and text, so a
 rerun takes the same documents.
 
 No source is ever sorted as a whole.  Ranks fall into fixed bins whose sizes
@@ -52,9 +52,9 @@ def source_targets(sources: DataFrame, weights: list[int], share: float, most: f
             .select("source", "source_size", "target"))
 
 
-def _uniform(id_col: Column, seed: int) -> Column:
-    """A draw strictly between 0 and 1 that depends on the id and the seed only."""
-    return (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def _uniform(seed: int, *row: Column) -> Column:
+    """A draw strictly between 0 and 1 that depends on the row's values and the seed only."""
+    return (F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
 def _first_bin(bins: DataFrame, keys: list[str], bin_col: str) -> DataFrame:
@@ -72,23 +72,24 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, most: f
     Returns (id, source, size, source_size, target, copies, taken): sizes count
     words and ``taken`` is copies times size.  A null text has size 0 and is
     taken with its source's whole copies only; null is a source of its own, in
-    last place.  Rows that share an id share their draw.  An empty table gives
-    an empty mix.
+    last place.  Rows without an id or with a shared one are drawn apart by their
+    texts; exact copies of a row share their draw.  An empty table gives an empty mix.
     """
     sized = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                                    word_count(F.col(text_col)).alias("size")))
+                                    word_count(F.col(text_col)).alias("size"),
+                                    _uniform(seed, F.col(id_col), F.col(text_col)).alias("u")))
     targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                          weights, share, most))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = (targets.withColumn("certain", F.floor(ratio + 1e-12))
             .withColumn("p", F.greatest(F.lit(0.0), ratio - F.col("certain")))
             .withColumn("extra", F.col("target") - F.col("certain") * F.col("source_size")))
-    u = _uniform(F.col("id"), seed)
+    u = F.col("u")
     rank = (u / (1 - u)) / (F.col("p") / (1 - F.col("p")))
     # rank / (1 + rank) lies between 0 and 1 in the same order as the rank.
     place = F.when(F.col("p") > 0, rank / (1 + rank)).otherwise(F.lit(1.0))
     ranked = (sized.alias("d").join(plan.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-              .select("d.id", "d.source", "d.size", "s.source_size", "s.target", "s.certain", "s.p", "s.extra")
+              .select("d.id", "d.source", "d.size", "d.u", "s.source_size", "s.target", "s.certain", "s.p", "s.extra")
               .withColumn("place", place)
               .withColumn("bin", F.least(F.floor(F.col("place") * BINS), F.lit(BINS - 1)))
               .withColumn("fine", F.least(F.floor((F.col("place") * BINS - F.col("bin")) * BINS), F.lit(BINS - 1))))
