@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,15 @@ from pyspark.sql import functions as F
 #: How the vocabulary's encoding splits text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Blank runs from this length on are cut out before splitting, as the pattern would run out of stack in them.
+LONG_BLANKS = 100_000
+BLANK_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)
+
+
+def default_vocabulary() -> str:
+    """The 50k vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
 
 def load_ranks(vocabulary: str) -> bytes:
     """A rank file's content; the file is read where the job is started."""
@@ -31,13 +41,30 @@ def load_ranks(vocabulary: str) -> bytes:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(ranks: bytes):
-    """The encoding and the byte length of each of its tokens; built once per Python worker."""
+    """The encoding, one that takes a text as a single piece, and the byte length of each token; built once per worker."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(merges.values()) + 1, np.int64)
     lengths[list(merges.values())] = [len(t) for t in merges]
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}), lengths
+    split, whole = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+                    for pattern in (SPLIT_PATTERN, r"(?s:.+)"))
+    return split, whole, lengths
+
+
+def encode(text: str, split, whole) -> np.ndarray:
+    """The tokens of a text of any kind.
+
+    The pattern makes one piece of a blank run, but for the last blank before a
+    word, so a long run can be encoded by itself without changing any token.
+    """
+    tokens, at = [], 0
+    for run in BLANK_RUN.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += [split.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                   whole.encode_to_numpy(text[run.start():end], disallowed_special=())]
+        at = end
+    return np.concatenate([*tokens, split.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def line_starts(text: bytes) -> np.ndarray:
@@ -63,18 +90,17 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
     are its lines.  A null or empty text has one section without tokens.
     Repeated rows are counted one by one; other columns are ignored.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(path))
+    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(vocabulary or default_vocabulary()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoder(ranks.value)
+        split, whole, lengths = _encoder(ranks.value)
         for batch in batches:
             rows, sizes, counts = [], [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 raw = text.encode()
                 starts = sections(raw)
-                ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+                ends = np.cumsum(lengths[encode(text, split, whole)])
                 rows.append(len(starts))
                 sizes.append(np.diff(starts, append=len(raw)))
                 counts.append(section_counts(ends, starts))
