@@ -54,6 +54,9 @@ PROVIDER_RULES = [
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 ]
 
+#: Matches that are placed in one go.
+BLOCK = 256
+
 #: Largest set of characters of which each becomes an alternative.
 SMALL_SET = 8
 
@@ -111,7 +114,6 @@ def _spans(rule: SecretRule, text: str) -> Column:
     checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     # The text between the matches gives their places: each starts after all earlier pieces and matches.
     gaps = F.split(text, rule.pattern, -1)
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), F.arrays_zip(found.alias("m"), checked.alias("c")),
                        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["m"]).alias("n"),
                                                (F.length(m["c"]) >= rule.least).alias("ok")))
@@ -121,7 +123,22 @@ def _spans(rule: SecretRule, text: str) -> Column:
         span = F.struct(start.alias("start"), (start + s["n"]).alias("end"))
         return F.struct((start + s["n"]).alias("at"),
                         F.when(s["ok"], F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
-    return F.aggregate(steps, state, add, lambda acc: acc["spans"])
+
+    def place(at: Column, some: Column) -> Column:
+        state = F.struct(at.alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+        return F.aggregate(some, state, add, lambda acc: acc["spans"])
+
+    # Each step copies the spans before it, so long lists are placed in blocks, each from where it starts.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int")),
+                         lambda i: F.slice(steps, i * BLOCK + 1, F.lit(BLOCK)))
+    return F.when(F.size(found) <= BLOCK, place(F.lit(0), steps)).otherwise(_in_blocks(blocks, place))
+
+
+def _in_blocks(blocks: Column, place) -> Column:
+    """Places the matches of every block, which starts where the lengths of all earlier ones end."""
+    length = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, s: n + s["gap"] + s["n"]))
+    starts = F.aggregate(length, F.array(F.lit(0)), lambda acc, n: F.array_append(acc, F.element_at(acc, -1) + n))
+    return F.flatten(F.zip_with(F.slice(starts, F.lit(1), F.size(blocks)), blocks, place))
 
 
 def find_secrets(docs: DataFrame, rules: list[SecretRule] | None = None, id_col: str = "doc_id",
