@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.star import _cleaned, _enriched, _raw
-from marquee.plans import (approximate, build, incremental, ingest, matching, named_tables, network, profiling, staging,
-                           uploads)
+from marquee.plans import (approximate, build, golden, incremental, ingest, load_marts, matching, named_tables, network,
+                           profiling, similarity, staging, uploads)
 from marquee.sources import feed as sources
 from marquee.sources.landing import land, reconcile
 from marquee.sources.feed import RAW_SCHEMA
@@ -105,6 +105,11 @@ def upload_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_volume_by_day(sources.upload_log(spark, tables_dir))
 
 
+def load_source_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upload that every daily load read, its age, and the uploads overwritten before any load read them."""
+    return uploads.load_source_uploads(_raw(spark, tables_dir), sources.upload_log(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ profiles
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +147,16 @@ def misspelled_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.misspelled_titles(staging.film_keys(_raw(spark, tables_dir)))
 
 
+def golden_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per film, each field from the best of its delivered copies that has a usable value."""
+    return golden.golden_film_records(_raw(spark, tables_dir))
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every film the five most similar ones by shared genres, directors and actors."""
+    return similarity.similar_films(_cleaned(spark, tables_dir, similarity.TRAIT_LISTS))
+
+
 def unstripped_dup_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned films whose titles still carry a duplicate marker in another form."""
     return profiling.unstripped_dup_markers(staging.film_keys(_raw(spark, tables_dir)))
@@ -194,6 +209,13 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def backfill_load_marts(spark: SparkSession, tables_dir: str, from_load: datetime | None = None,
+                        to_load: datetime | None = None) -> DataFrame:
+    """Build the star schema of every past load, or of a range of loads, from that load's rows alone."""
+    root = f"{shared_root(spark)}/load_marts/{input_key(tables_dir)}"
+    return load_marts.backfill(spark, _raw(spark, tables_dir), root, from_load, to_load)
+
+
 def publish_star_tables(spark: SparkSession, tables_dir: str, namespace: str = "marquee") -> DataFrame:
     """Build the star schema and let its lasting table names in ``namespace`` stand for the new build."""
     root = f"{shared_root(spark)}/named/{input_key(tables_dir)}"

@@ -69,3 +69,19 @@ def assign_dense_keys(names: DataFrame, col: str, id_col: str,
     return (ranged
             .withColumn(id_col, (F.row_number().over(w) + offset).cast("bigint"))
             .select(id_col, col))
+
+
+def number_within(names: DataFrame, group: str, col: str, id_col: str) -> DataFrame:
+    """Add ``id_col`` numbering the values of ``col`` 1..N in binary order within each ``group``.
+
+    ``names`` holds each value once per group.  Values are numbered among those
+    that begin with the same two characters, and the numbers of all earlier
+    beginnings are added, so no task sorts a whole group.
+    """
+    headed = names.withColumn("_head", F.substring(col, 1, 2))
+    heads = headed.groupBy(group, "_head").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_head").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = heads.select(group, "_head", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(group, "_head").orderBy(col))
+    return (headed.withColumn("_place", place).join(offsets, [group, "_head"])
+            .select(group, (F.col("_place") + F.col("_offset")).alias(id_col), col))

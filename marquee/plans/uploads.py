@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PREFIX = "raw/"
 
+#: The object that every daily load reads and every upload of the chart overwrites.
+CHART_KEY = "raw/top_films_full_best_effort.csv"
+
 
 def _upload_time(c: str = "upload_timestamp") -> F.Column:
     """ISO-8601 local time, with or without fractional seconds."""
@@ -73,6 +76,30 @@ def upload_volume_by_day(upload_log: DataFrame) -> DataFrame:
     )
 
 
+def load_source_uploads(raw: DataFrame, upload_log: DataFrame, s3_key: str = CHART_KEY) -> DataFrame:
+    """Per load: the upload of ``s3_key`` that it read, its age, and how many uploads nobody read before it.
+
+    A load reads the newest upload up to its own time.  Uploads meet only the
+    loads of their days, and each task counts its uploads before the shuffle.
+    """
+    ups = (upload_log.where(F.col("s3_key") == s3_key).groupBy("upload_id").agg(F.min(_upload_time()).alias("at"))
+           .select("at", "upload_id"))
+    # Windows without a partition go over one small row per load.
+    in_order = Window.orderBy("loaded_at")
+    loads = raw.groupBy("loaded_at").agg(F.count("*").alias("rows")).withColumn("before", F.lag("loaded_at").over(in_order))
+    first_day = F.to_date(F.coalesce("before", ups.agg(F.min("at")).scalar()))
+    last_day = F.to_date("loaded_at")
+    days = loads.where(first_day <= last_day).select("loaded_at", "before", F.explode(F.sequence(first_day, last_day)).alias("day"))
+    since = (ups.withColumn("day", F.to_date("at")).join(days, "day")
+             .where("at <= loaded_at AND (before IS NULL OR at > before)")
+             .groupBy("loaded_at").agg(F.count("*").alias("uploads"), F.max(F.struct("at", "upload_id")).alias("newest")))
+    read = F.max("newest").over(in_order)
+    age = (F.col("loaded_at") - F.col("read.at")).cast("interval second").cast("decimal(18,6)").cast("double") / 3600
+    return (loads.join(since, "loaded_at", "left").withColumn("read", read)
+            .select("loaded_at", "rows", "read.upload_id", F.col("read.at").alias("uploaded_at"), age.alias("age_hours"),
+                    F.coalesce(F.col("uploads") - 1, F.lit(0)).alias("overwritten_unread")))
+
+
 # ---------------------------------------------------------------- DuckDB oracles
 # Independent DuckDB statements over ``upload_log`` and ``landed_objects`` views.
 
@@ -100,3 +127,15 @@ WITH u AS (SELECT DISTINCT * FROM upload_log)
 SELECT CAST(CAST(upload_timestamp AS TIMESTAMP) AS DATE) AS upload_date, count(DISTINCT upload_id) AS uploads,
        CAST(sum(file_size) AS BIGINT) AS bytes, count(DISTINCT s3_key) AS keys
 FROM u GROUP BY 1"""
+
+LOAD_SOURCE_UPLOADS_SQL = f"""
+WITH ups AS (SELECT DISTINCT upload_id, CAST(upload_timestamp AS TIMESTAMP) AS uploaded FROM upload_log
+             WHERE s3_key = '{CHART_KEY}'),
+loads AS (SELECT loaded_at, count(*) AS n, lag(loaded_at) OVER (ORDER BY loaded_at) AS before
+          FROM film_feed GROUP BY loaded_at),
+met AS (SELECT loaded_at, n, max({{'t': uploaded, 'id': upload_id}}) AS newest,
+               count(*) FILTER (WHERE uploaded > coalesce(before, TIMESTAMP '0001-01-01')) AS since
+        FROM loads LEFT JOIN ups ON uploaded <= loaded_at GROUP BY loaded_at, n)
+SELECT loaded_at, n AS "rows", newest.id AS upload_id, newest.t AS uploaded_at,
+       (epoch_us(loaded_at) - epoch_us(newest.t)) / 3600e6 AS age_hours, greatest(since - 1, 0) AS overwritten_unread
+FROM met"""

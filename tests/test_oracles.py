@@ -9,6 +9,7 @@ import pytest
 from helpers import assert_same_rows, duck, rows_of
 from marquee.jobs import feeds, star
 from marquee.plans import analytics as A
+from marquee.plans import golden as G
 from marquee.plans import profiling as P
 from marquee.plans import quality as Q
 from marquee.plans import staging as S
@@ -59,6 +60,8 @@ CASES = [
     ("reconcile_uploads", feeds.reconcile_uploads, U.RECONCILE_UPLOADS_SQL, False),
     ("landed_file_inventory", feeds.landed_file_inventory, U.LANDED_FILE_INVENTORY_SQL, False),
     ("unlogged_landed_objects", feeds.unlogged_landed_objects, U.UNLOGGED_LANDED_OBJECTS_SQL, False),
+    ("golden_film_records", feeds.golden_film_records, G.GOLDEN_FILM_RECORDS_SQL, False),
+    ("load_source_uploads", feeds.load_source_uploads, U.LOAD_SOURCE_UPLOADS_SQL, False),
     ("upload_volume_by_day", feeds.upload_volume_by_day, U.UPLOAD_VOLUME_BY_DAY_SQL, False),
 ]
 
