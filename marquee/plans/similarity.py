@@ -23,7 +23,7 @@ from marquee.plans.staging import UNKNOWN
 from marquee.sources.storage import cut_lineage
 
 TRAIT_LISTS = ["genres_raw", "director_raw", "actors_raw"]
-COMMON = 100
+COMMON = 400
 MOST_COMMON = 8
 
 
@@ -40,20 +40,27 @@ def film_traits(cleaned: DataFrame) -> DataFrame:
                                        F.concat(*[traits(c) for c in TRAIT_LISTS]).alias("traits")))
     n = films.count()
     single = films.select("film", F.explode("traits").alias("trait"))
-    counts = cut_lineage(single.groupBy("trait").agg(F.count("*").alias("films")).where(F.col("films") < n))
-    weighed = F.struct("films", "trait", F.log(F.lit(n) / F.col("films")).alias("weight"))
+    # Numbers compare faster than names; they are stored, so a lost task cannot change them.
+    counts = cut_lineage(single.groupBy("trait").agg(F.count("*").alias("films")).where(F.col("films") < n)
+                         .withColumn("id", F.monotonically_increasing_id()))
+    weighed = F.struct("films", "id", F.log(F.lit(n) / F.col("films")).alias("weight"))
     return single.join(counts, "trait").groupBy("film").agg(F.array_sort(F.collect_list(weighed)).alias("traits"))
 
 
-def _weight(traits: Column) -> Column:
-    return F.aggregate(traits, F.lit(0.0), lambda total, t: total + t["weight"])
+def _ids(traits: Column | str) -> Column:
+    return F.transform(traits, lambda t: t["id"])
 
 
-def _subsets(traits: Column) -> Column:
+def _score(traits: Column | str, others: Column | str) -> Column:
+    """Summed weight of the ``traits`` whose numbers are among ``others``."""
+    return F.aggregate(traits, F.lit(0.0), lambda total, t: F.when(F.array_contains(others, t["id"]), total + t["weight"])
+                       .otherwise(total))
+
+
+def _subsets(ids: Column) -> Column:
     """All subsets of a short array but the empty one, each in the array's order."""
-    none = F.array_except(F.array(traits), F.array(traits))  # an empty array of the right type
-    start = F.concat(none, F.array(F.slice(traits, 1, 0)))
-    every = F.aggregate(traits, start, lambda found, t: F.concat(found, F.transform(found, lambda s: F.array_append(s, t))))
+    every = F.aggregate(ids, F.array(F.slice(ids, 1, 0)),
+                        lambda found, t: F.concat(found, F.transform(found, lambda s: F.array_append(s, t))))
     return F.filter(every, lambda s: F.size(s) > 0)
 
 
@@ -67,34 +74,33 @@ def similar_films(cleaned: DataFrame, n: int = 5) -> DataFrame:
     """For every film the ``n`` films of highest summed weight of shared traits, best first; ties by title and year."""
     common = F.filter("traits", lambda t: t["films"] > COMMON)
     common = F.slice(common, F.greatest(F.size(common) - MOST_COMMON, F.lit(0)) + 1, MOST_COMMON)
-    films = cut_lineage(film_traits(cleaned).withColumn("common", common)
-                        .withColumn("own", F.array_except("traits", "common")))
+    films = cut_lineage(film_traits(cleaned).withColumn("common", common).withColumn("ids", _ids("traits"))
+                        .withColumn("own", F.array_except("ids", _ids("common"))))
 
     # Films that share an own trait of either; a pair is taken up at the first trait that brings it here.
-    a = films.select(F.col("film").alias("a"), F.col("traits").alias("traits_a"), F.col("own").alias("own_a"),
-                     F.explode("own").alias("key"))
-    b = films.select(F.col("film").alias("b"), F.col("traits").alias("traits_b"), F.col("own").alias("own_b"),
-                     F.explode("traits").alias("key"))
-    shared = F.array_intersect("traits_a", "traits_b")
-    met = (a.join(b, "key").where("a != b")
-           .where(F.get(F.array_intersect("own_a", "traits_b"), F.lit(0)) == F.col("key"))
-           .select("a", "b", _weight(shared).alias("score"), F.arrays_overlap("own_b", "traits_a").alias("mutual")))
+    a = films.select(F.col("film").alias("a"), F.col("traits").alias("traits_a"), F.col("ids").alias("ids_a"),
+                     F.col("own").alias("own_a"), F.explode("own").alias("key"))
+    b = films.select(F.col("film").alias("b"), F.col("ids").alias("ids_b"), F.col("own").alias("own_b"),
+                     F.explode("ids").alias("key"))
+    first = F.get(F.array_intersect("own_a", "ids_b"), F.lit(0)) == F.col("key")
+    met = a.join(b, "key").where("a != b").where(first).select(
+        "a", "b", _score("traits_a", "ids_b").alias("score"), F.arrays_overlap("own_b", "ids_a").alias("mutual"))
     # What is own to one film only leads there from this side, so such a pair counts for both.
     there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     direct = met.select(F.inline(F.when(F.col("mutual"), F.array(there)).otherwise(F.array(there, back))), "score")
 
     # One film more than wanted, as each may find itself.
-    some = _first(films.where(F.size("common") > 0).select("common", "film"), ["common"], [F.col("film")], n + 1)
-    holders = cut_lineage(_first(some.select(F.explode(_subsets(F.col("common"))).alias("subset"), "film", F.col("common").alias("theirs")),
-                                 ["subset"], [F.col("film")], n + 1).drop("place"))
-    profiles = some.select("common").distinct()
-    found = (profiles.select("common", F.explode(_subsets(F.col("common"))).alias("subset")).join(holders, "subset")
-             .select("common", "film", _weight(F.array_intersect("common", "theirs")).alias("score")).distinct())
+    some = cut_lineage(_first(films.where(F.size("common") > 0).select("common", "film"), ["common"], [F.col("film")], n + 1))
+    holders = _first(some.select(F.explode(_subsets(_ids("common"))).alias("subset"), "film", _ids("common").alias("theirs")),
+                     ["subset"], [F.col("film")], n + 1)
+    found = (some.select("common").distinct().withColumn("subset", F.explode(_subsets(_ids("common"))))
+             .join(holders.select("subset", "film", "theirs"), "subset")
+             .select("common", "film", _score("common", "theirs").alias("score")).distinct())
     best = _first(found, ["common"], [F.desc("score"), F.col("film")], n + 1).select("common", F.col("film").alias("b"))
     # Partners found this way may share own traits too, so the score counts all traits.
     by_common = (films.select(F.col("film").alias("a"), F.col("traits").alias("traits_a"), "common").join(best, "common")
-                 .where("a != b").join(films.select(F.col("film").alias("b"), F.col("traits").alias("traits_b")), "b")
-                 .select("a", "b", _weight(shared).alias("score")))
+                 .where("a != b").join(films.select(F.col("film").alias("b"), F.col("ids").alias("ids_b")), "b")
+                 .select("a", "b", _score("traits_a", "ids_b").alias("score")))
     pairs = direct.unionByName(by_common).groupBy("a", "b").agg(F.max("score").alias("score")).where("score > 0")
     return _first(pairs, ["a"], [F.desc("score"), F.col("b")], n).select(
         "a.movie_title", "a.release_year", "place", F.col("b.movie_title").alias("similar_title"),
