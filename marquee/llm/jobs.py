@@ -60,7 +60,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     mix = mix_sources(read_named(spark, tables_dir, "documents"), SOURCE_WEIGHTS, CORPUS_SHARE, MOST_COPIES)
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "chance", "source")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

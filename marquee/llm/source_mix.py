@@ -3,9 +3,11 @@
 Every source gets a target number of words.  Its documents are all taken as
 many whole times as fit, and the rest is filled by a sample without
 replacement: each document draws random odds u / (1 - u), divides them by its
-inclusion odds p / (1 - p), and the documents with the lowest ranks are taken
-until the source's target is met.  Draws are hashes of the document's id and text, so a
-rerun takes the same documents.
+inclusion odds, and the documents with the lowest ranks are taken until the
+source's target is met.  Inclusion odds grow with a document's length, as many
+short texts are fragments; where the target cuts the ranks sets their common
+factor, and with it every document's chance.  Draws are hashes of the document's
+id and text, so a rerun takes the same documents.
 
 No source is ever sorted as a whole.  Ranks fall into fixed bins whose sizes
 are added up first; only the bin that the target cuts through is ordered, and
@@ -49,7 +51,7 @@ def source_targets(sources: DataFrame, weights: list[int], share: float, most: f
     open_level = F.min(F.when(F.col("_level") < F.col("_full_at"), F.struct("_full_at", "_level"))).over(whole)
     return (rows.withColumn("_open", open_level["_level"])
             .withColumn("target", F.least("_most", F.coalesce(F.col("_open") * F.col("weight"), F.col("_most"))))
-            .select("source", "source_size", "target"))
+            .select(*sources.columns, "target"))
 
 
 def _uniform(seed: int, *row: Column) -> Column:
@@ -66,34 +68,42 @@ def _first_bin(bins: DataFrame, keys: list[str], bin_col: str) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, most: float = 2.0, seed: int = 0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                length_bias: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
+                source_col: str = "source") -> DataFrame:
     """Copies of every document in a mix of ``share`` times the corpus, per source weights.
 
-    Returns (id, source, size, source_size, target, copies, taken): sizes count
-    words and ``taken`` is copies times size.  A null text has size 0 and is
-    taken with its source's whole copies only; null is a source of its own, in
-    last place.  Rows without an id or with a shared one are drawn apart by their
+    Returns (id, source, size, source_size, target, copies, taken, chance): sizes
+    count words, ``taken`` is copies times size and ``chance`` the probability of
+    the copy beyond the whole ones that all documents of the source get.  A
+    document's odds of that copy are proportional to its size to the power of
+    ``length_bias``; at 0 all documents of a source have equal chances.  A text
+    without words is taken with its source's whole copies only; null is a source
+    of its own, in last place.  Rows without an id or with a shared one are drawn apart by their
     texts; exact copies of a row share their draw.  An empty table gives an empty mix.
     """
     sized = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                     word_count(F.col(text_col)).alias("size"),
                                     _uniform(seed, F.col(id_col), F.col(text_col)).alias("u")))
-    targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
+    size_weight = F.pow(F.col("size").cast("double"), F.lit(length_bias))
+    targets = cut_lineage(source_targets(sized.groupBy("source").agg(
+                                             F.sum("size").alias("source_size"), F.avg(size_weight).alias("mean_weight")),
                                          weights, share, most))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = (targets.withColumn("certain", F.floor(ratio + 1e-12))
             .withColumn("p", F.greatest(F.lit(0.0), ratio - F.col("certain")))
             .withColumn("extra", F.col("target") - F.col("certain") * F.col("source_size")))
     u = F.col("u")
-    rank = (u / (1 - u)) / (F.col("p") / (1 - F.col("p")))
+    sampled = (F.col("p") > 0) & (F.col("size") > 0)
+    odds = F.when(sampled, F.col("p") / (1 - F.col("p")) * size_weight / F.col("mean_weight"))
+    rank = (u / (1 - u)) / F.col("odds")
     # rank / (1 + rank) lies between 0 and 1 in the same order as the rank.
-    place = F.when(F.col("p") > 0, rank / (1 + rank)).otherwise(F.lit(1.0))
+    place = rank / (1 + rank)
     ranked = (sized.alias("d").join(plan.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-              .select("d.id", "d.source", "d.size", "d.u", "s.source_size", "s.target", "s.certain", "s.p", "s.extra")
-              .withColumn("place", place)
+              .select("d.id", "d.source", "d.size", "d.u", "s.source_size", "s.target", "s.certain", "s.p", "s.extra", "s.mean_weight")
+              .withColumn("odds", odds).withColumn("place", place)
               .withColumn("bin", F.least(F.floor(F.col("place") * BINS), F.lit(BINS - 1)))
               .withColumn("fine", F.least(F.floor((F.col("place") * BINS - F.col("bin")) * BINS), F.lit(BINS - 1))))
-    sampled = ranked.where("p > 0")
+    sampled = ranked.where("odds IS NOT NULL")
     coarse = _first_bin(sampled.groupBy("source", "extra", "bin").agg(F.sum("size").alias("_bin_size")),
                         ["source"], "bin").select("source", "bin", "_before")
     in_bin = (sampled.alias("d").join(coarse.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))
@@ -113,7 +123,11 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.0, most: f
     here = F.struct("d.place", "d.id")
     taken = F.when(F.col("c._first").isNull(), F.lit(False)).otherwise(
         (here < F.col("c._first")) | F.coalesce(here <= F.col("c._last_in"), F.lit(False)))
-    copies = (F.col("d.certain") + F.when((F.col("d.p") > 0) & taken, 1).otherwise(0)).cast("long")
+    copies = (F.col("d.certain") + F.when(F.col("d.odds").isNotNull() & taken, 1).otherwise(0)).cast("long")
+    end = F.coalesce(F.col("c._last_in.place"), F.col("c._first.place"))
+    # The rank at the cut times a document's odds are its odds of a rank below it.
+    at_cut = F.col("d.odds") * end
+    chance = F.coalesce(at_cut / (at_cut + 1 - end), F.lit(0.0))
     return (ranked.alias("d").join(cut.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
             .select(F.col("d.id").alias(id_col), F.col("d.source").alias(source_col), "d.size", "d.source_size",
-                    "d.target", copies.alias("copies"), (copies * F.col("d.size")).alias("taken")))
+                    "d.target", copies.alias("copies"), (copies * F.col("d.size")).alias("taken"), chance.alias("chance")))
