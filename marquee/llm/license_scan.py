@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of sentences of public licences and notices, by identifier; ``*`` stands for a name of any words.
+#: Words of sentences of public licences and notices, by identifier; ``*`` stands for any words that it begins with.
 SENTENCES = [
     ("mit_notice", "released under the mit license"),
     ("mit_notice", "licensed under the mit license"),
@@ -58,17 +58,56 @@ SENTENCES = [
                    "the following disclaimer in the documentation and or other materials provided with the distribution"),
     ("bsd_advertising", "all advertising materials mentioning features or use of this software must display the following "
                         "acknowledgement"),
-    ("bsd_endorsement", "neither the name of * may be used to endorse or promote products derived from this software "
+    ("bsd_endorsement", "* may be used to endorse or promote products derived from this software "
                         "without specific prior written permission"),
-    ("bsd_endorsement", "the name of * may not be used to endorse or promote products derived from this software without "
+    ("bsd_endorsement", "* may not be used to endorse or promote products derived from this software without "
                         "specific prior written permission"),
     ("cc_by_nc4_notice", "licensed under cc by nc 4 0"),
     ("cc_by4_notice", "licensed under cc by 4 0"),
     ("cc_by_sa4_notice", "licensed under cc by sa 4 0"),
+    ("gpl3_title", "gnu general public license version 3 29 june 2007"),
+    ("gpl2_title", "gnu general public license version 2 june 1991"),
+    ("agpl3_title", "gnu affero general public license version 3 19 november 2007"),
+    ("lgpl3_title", "gnu lesser general public license version 3 29 june 2007"),
+    ("lgpl21_title", "gnu lesser general public license version 2 1 february 1999"),
+    ("mpl2_title", "mozilla public license version 2 0"),
+    ("apache2_title", "apache license version 2 0 january 2004"),
+    ("agpl_grant_v3", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                      "affero general public license as published by the free software foundation either version 3 of "
+                      "the license or at your option any later version"),
+    ("lgpl_grant_v3", "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                      "lesser general public license as published by the free software foundation either version 3 of "
+                      "the license or at your option any later version"),
+    ("lgpl_grant_v21", "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                       "lesser general public license as published by the free software foundation either version 2 1 of "
+                       "the license or at your option any later version"),
+    ("mpl2_notice", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("isc_grant", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
 #: Licence and the sentence identifiers that stand for it, most specific first.
 RULES = [
+    # The full texts end with the notice that they propose, which may say "or later".
+    ("GPL-3.0", ["gpl3_title", "gpl_grant_v3", "gpl_warranty"]),
+    ("GPL-3.0", ["gpl3_title"]),
+    ("GPL-2.0", ["gpl2_title", "gpl_grant_v2", "gpl_warranty"]),
+    ("GPL-2.0", ["gpl2_title"]),
+    ("AGPL-3.0", ["agpl3_title", "agpl_grant_v3"]),
+    ("AGPL-3.0", ["agpl3_title"]),
+    ("AGPL-3.0-or-later", ["agpl_grant_v3"]),
+    ("LGPL-3.0", ["lgpl3_title"]),
+    ("LGPL-2.1", ["lgpl21_title", "lgpl_grant_v21"]),
+    ("LGPL-2.1", ["lgpl21_title"]),
+    ("LGPL-3.0-or-later", ["lgpl_grant_v3"]),
+    ("LGPL-2.1-or-later", ["lgpl_grant_v21"]),
+    ("MPL-2.0", ["mpl2_title", "mpl2_notice"]),
+    ("MPL-2.0", ["mpl2_title"]),
+    ("MPL-2.0", ["mpl2_notice"]),
+    ("Apache-2.0", ["apache2_title"]),
+    ("ISC", ["isc_grant"]),
+    ("Unlicense", ["unlicense"]),
     ("MIT", ["mit_grant", "mit_condition", "as_is"]),
     ("MIT", ["mit_grant", "mit_condition"]),
     ("MIT", ["mit_notice"]),
@@ -89,9 +128,6 @@ RULES = [
     ("CC-BY-4.0", ["cc_by4_notice"]),
 ]
 
-#: Most characters of a name that ``*`` stands for.
-LONGEST_NAME = 300
-
 
 def marked_words(text: Column) -> Column:
     """Lower-case words of a text, parted by line feeds where a sentence may begin or end and by spaces elsewhere."""
@@ -100,23 +136,21 @@ def marked_words(text: Column) -> Column:
     return F.concat(F.lit("\n"), F.regexp_replace(plain, r" ?\n[ \n]*+", "\n"), F.lit("\n"))
 
 
-def _pattern(sentence: str) -> str:
-    """The known sentence with any marks between its words."""
-    return "[ \n]".join(rf"[\s\S]{{1,{LONGEST_NAME}}}?" if w == "*" else w for w in sentence.split())
+def _pattern(sentences: list[str]) -> str:
+    """Any of the sentences, with any marks between their words."""
+    return "|".join(s.replace(" ", "[ \n]") for s in sentences)
 
 
 def recognised_sentences(text: Column, sentences: list[tuple[str, str]]) -> Column:
     """Identifiers of the known sentences in a text, in order; of several that begin at one place, the longest."""
-    longest_first = sorted(sentences, key=lambda s: -len(s[1]))
-    # A list number such as "1)" or "(a)" may stand before a sentence.
-    known = rf"\n ?(?:[a-z0-9]{{1,2}} )?({'|'.join(_pattern(s) for _, s in longest_first)})(?= ?\n)"
+    longest_first = sorted(((s.removeprefix("* "), name) for name, s in sentences), key=lambda s: -len(s[0]))
+    ends = [s.removeprefix("* ") for _, s in sentences if s.startswith("* ")]
+    # A list number such as "1)" or "(a)" may stand before a sentence, and any words before a known end.
+    start = r"\n ?(?:[a-z0-9]{1,2} )?" + (rf"|[ \n](?={_pattern(ends)})" if ends else "")
+    known = rf"(?:{start})({_pattern([s for s, _ in longest_first])})(?= ?\n)"
     found = F.regexp_extract_all(marked_words(text), F.lit(known), F.lit(1))
-
-    def identifier(hit: Column) -> Column:
-        words = F.translate(hit, "\n", " ")
-        return F.coalesce(*[F.when(words.rlike(f"^{_pattern(s)}$") if "*" in s else words == s, F.lit(name))
-                            for name, s in longest_first])
-    return F.transform(found, identifier)
+    names = F.create_map(*[F.lit(x) for pair in dict(longest_first).items() for x in pair])
+    return F.transform(found, lambda hit: F.element_at(names, F.translate(hit, "\n", " ")))
 
 
 def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = None,
@@ -124,8 +158,8 @@ def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = Non
                   text_col: str = "text") -> DataFrame:
     """Documents that carry a licence: id, ``licenses`` in order of name, and the sentence ids found.
 
-    Documents without a match, null and empty texts have no row.  Rows that
-    share an id count as one document and their licences are put together.
+    Documents without a match, null and empty texts have no row.  Every row is
+    judged by itself, whether it has an id or shares one.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     found = (docs.select(F.col(id_col).alias("_id"), recognised_sentences(F.col(text_col), sentences).alias("sentences"))
@@ -141,8 +175,6 @@ def find_licenses(docs: DataFrame, sentences: list[tuple[str, str]] | None = Non
         return F.struct(F.when(hit, F.replace(acc["left"], rule["sequence"], F.lit("#"))).otherwise(acc["left"]).alias("left"),
                         F.when(hit, F.array_append(acc["names"], rule["name"])).otherwise(acc["names"]).alias("names"))
 
-    matched = found.withColumn("names", F.aggregate(ordered, start, match, lambda acc: acc["names"]))
-    return (matched.groupBy("_id").agg(
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("licenses"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("sentences")))).alias("sentences"))
-            .where(F.size("licenses") > 0).withColumnRenamed("_id", id_col))
+    matched = found.withColumn("names", F.aggregate(ordered, start, match, lambda acc: acc["names"])).where(F.size("names") > 0)
+    return matched.select(F.col("_id").alias(id_col), F.array_sort(F.array_distinct("names")).alias("licenses"),
+                          F.array_sort(F.array_distinct("sentences")).alias("sentences"))
