@@ -18,6 +18,9 @@ distances are kept per band of neighbouring bits:
 
 A key's fingerprints are compared in blocks of bounded size, and each block
 reports how its members hang together, not all pairs of them.
+
+All joins have two sides that grow with the corpus.  They are merge joins, as
+broadcast tables of that size would be built in the memory of Spark's driver.
 """
 
 from __future__ import annotations
@@ -163,7 +166,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, bands: int) -> DataFrame
     # A key of many fingerprints is dealt into parts, and each two parts meet in a block of their own.
     parts = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    blocks = (keyed.join(shared, "key").withColumn("parts", parts).withColumn("own", own)
+    blocks = (keyed.join(shared.hint("merge"), "key").withColumn("parts", parts).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("key", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("block"),
                       "fingerprint"))
@@ -186,8 +189,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     prints = cut_lineage(fingerprints(docs, shingle, id_col, text_col))
     links = fingerprint_links(prints.select("fingerprint").distinct(), max_bits, bands or max_bits + 3)
     labels = cut_lineage(link_components(links))
-    rooted = (prints.join(labels, F.col("fingerprint") == F.col("node"), "left")
+    rooted = (prints.join(labels.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
               .select("id", "fingerprint", F.coalesce("component", "fingerprint").alias("root")))
     smallest = cut_lineage(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
-    return rooted.join(smallest, "root").select(
+    return rooted.join(smallest.hint("merge"), "root").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

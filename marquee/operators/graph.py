@@ -8,7 +8,8 @@ it: the loops end when nothing changes any more.
 
 Minima are stored before they are joined back, so adaptive execution can split
 a node that a large part of all links share.  Each step's result is
-checkpointed, so lineage stays short and a lost executor costs one step.
+checkpointed, so lineage stays short and a lost executor costs one step.  The
+joins never broadcast: the tables of many steps would add up in Spark's driver.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _star(links: DataFrame) -> DataFrame:
     ``links`` holds (u, v) once per direction that is to be seen from ``u``.
     """
     least = cut_lineage(links.groupBy("u").agg(F.min("v").alias("m")))
-    return links.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
+    return links.join(least.hint("merge"), "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
 def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

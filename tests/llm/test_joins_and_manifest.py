@@ -13,6 +13,7 @@ from marquee.llm import jaccard_join
 from marquee.llm.hard_negatives import mine_hard_negatives
 from marquee.llm.jaccard_join import group_by_shared_shingles, region_links
 from marquee.llm.manifest import build_manifest, folded_root
+from marquee.llm.simhash import fingerprint_links
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, path string, hash string"
 
@@ -104,3 +105,9 @@ def test_cells_of_a_region_lose_no_link():
     for a, b in region_links(sets, 80):
         group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     assert dict(enumerate(group)) == linked({i: frozenset(s.tolist()) for i, s in enumerate(sets)})
+
+
+def test_near_fingerprints_are_linked_without_broadcast_tables(spark):
+    links = fingerprint_links(spark.createDataFrame([(1 << i,) for i in range(40)], "fingerprint long"), 4, 7)
+    assert links.count() > 0 and links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
