@@ -15,12 +15,13 @@ cells that cannot be split any more are compared shingle by shingle.  Regions
 beyond ``REGION`` sets are dealt into parts, of which each two meet in a task.
 
 Equal sets are one class from the start, and only what links classes is stored,
-never all pairs of a group.
+never all pairs of a group.  Texts outside all regions are never exchanged.  Both
+sides of all joins grow with the corpus, so none is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,37 +61,67 @@ def _buckets(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def shingle_counts(docs: DataFrame, size: int, text_col: str) -> np.ndarray:
-    """How often the shingles of each bucket occur in all texts: a table of ``2 ** COUNT_BITS`` numbers.
+def _table(rows: DataFrame, fill: Callable[[np.ndarray, pa.RecordBatch], None], combine: np.ufunc) -> np.ndarray:
+    """A table of ``2 ** COUNT_BITS`` numbers about all ``rows``.
 
-    Every task fills a table of its own; sixteen at a time are added up until few are left.
+    Every task fills a table of its own; sixteen at a time are combined until few are left.
     """
     codec = "zstd"
 
-    def table(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"counts": pa.array([pa.compress(total.tobytes(), codec, asbytes=True)], pa.binary())})
+    def packed(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"numbers": pa.array([pa.compress(total.tobytes(), codec, asbytes=True)], pa.binary())})
+
+    def unpack(table: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(table, 8 << COUNT_BITS, codec, asbytes=True), np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(total, _buckets(shingles(text.as_py(), size)), 1)
-        yield from table(total)
+            fill(total, batch)
+        yield from packed(total)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for packed in batch.column(0):
-                total += unpack(packed.as_py())
-        yield from table(total)
+            for table in batch.column(0):
+                combine(total, unpack(table.as_py()), out=total)
+        yield from packed(total)
 
-    def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(pa.decompress(packed, 8 << COUNT_BITS, codec, asbytes=True), np.int64)
-
-    tables = cut_lineage(docs.select(text_col).mapInArrow(count, "counts binary"))
+    tables = cut_lineage(rows.mapInArrow(first, "numbers binary"))
     while (n := tables.count()) > 16:
-        tables = cut_lineage(tables.repartition(-(-n // 16)).mapInArrow(add, "counts binary"))
-    return sum((unpack(r.counts) for r in tables.toLocalIterator()), np.zeros(1 << COUNT_BITS, np.int64))
+        tables = cut_lineage(tables.repartition(-(-n // 16)).mapInArrow(merge, "numbers binary"))
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    for r in tables.toLocalIterator():
+        combine(total, unpack(r.numbers), out=total)
+    return total
+
+
+def shingle_counts(docs: DataFrame, size: int, text_col: str) -> np.ndarray:
+    """How often the shingles of each bucket occur in all texts."""
+    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for text in batch.column(0):
+            np.add.at(total, _buckets(shingles(text.as_py(), size)), 1)
+    return _table(docs.select(text_col), count, np.add)
+
+
+def _bits(hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Place in a table and bit there of every hash."""
+    at = hashes.to_numpy().view(np.uint64) >> np.uint64(64 - 6 - COUNT_BITS)
+    return (at >> np.uint64(6)).astype(np.int64), (np.uint64(1) << (at & np.uint64(63))).view(np.int64)
+
+
+def with_known_hash(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``t1`` is in ``known``, and few others; no text is exchanged for it."""
+    def mark(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.bitwise_or.at(total, *_bits(batch.column(0)))
+
+    marks = texts.sparkSession.sparkContext.broadcast(_table(known.select("t1"), mark, np.bitwise_or))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, bit = _bits(batch["t1"])
+            yield batch.filter(pa.array(marks.value[place] & bit != 0))
+    return texts.mapInArrow(keep, texts.schema)
 
 
 def signatures(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
@@ -162,16 +193,16 @@ def _linked(rows: pa.Table, starts, ends, link) -> Iterator[pa.RecordBatch]:
 
 
 def _in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """Rows of keys with several members, sorted by ``key`` and ``block``; no block has many more than ``most`` members.
+    """All rows sorted by ``key`` and ``block``; no block has many more than ``most`` members.
 
-    The members of a larger key are dealt into parts, and each two parts meet in a block.
+    ``_n`` holds the number of members of a row's key.  Those of a larger key
+    are dealt into parts, and each two parts meet in a block.
     """
-    shared = cut_lineage(rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"))
     large, parts = F.col("_n") > most, F.ceil(2 * F.col("_n") / most)
     own = F.when(large, F.pmod(F.xxhash64("node"), parts)).otherwise(F.lit(0).cast("long"))
     others = F.when(large, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.lit(0).cast("long")))
     block = F.least("_own", "_other") * parts + F.greatest("_own", "_other")
-    return (rows.join(shared, key).withColumn("_own", own).withColumn("_other", F.explode(others))
+    return (rows.withColumn("_own", own).withColumn("_other", F.explode(others))
             .withColumn("block", block).drop("_n", "_own", "_other")
             .repartition(key, "block").sortWithinPartitions(key, "block"))
 
@@ -260,29 +291,33 @@ def group_by_shared_shingles(docs: DataFrame, size: int = 5, percent: int = 80,
         F.min(F.struct("t1", "t2", "n", "sketch", "rare")).alias("c")).select("digest", "c.*")
         .withColumn("node", F.monotonically_increasing_id()))
     keyed = classes.select("node", F.explode("rare").alias("key"))
-    met = cut_lineage(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("m")).where("m > 1"), "key").drop("m"))
-    sketched = met.join(classes.select("node", "n", "sketch"), "node")
+    # Members are counted, and the counts stored, before sketches or sets join in: those are exchanged once.
+    shared = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1"))
+    sketched = keyed.join(shared.hint("merge"), "key").join(classes.select("node", "n", "sketch").hint("merge"), "node")
     meeting = _in_blocks(sketched, "key", REGION).mapInArrow(
         lambda b: _grouped(b, ["key", "block"], lambda run: sketch_links(run, percent)), "a long, b long").distinct()
     regions = link_components(cut_lineage(meeting))
-    regions = cut_lineage(regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
-                          .join(classes.select("node", "t1", "t2"), "node"))
+    regions = regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
+    sizes = cut_lineage(regions.groupBy("component").agg(F.count("*").alias("_n")))
+    regions = cut_lineage(regions.join(sizes.hint("merge"), "component")
+                          .join(classes.select("node", "t1", "t2").hint("merge"), "node"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t.as_py(), size).view(np.int64) for t in batch.column(2)]
-            yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], ["region", "node", "content"])
+            found = [shingles(t.as_py(), size).view(np.int64) for t in batch.column(3)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["region", "node", "_n", "content"])
 
     # One text stands for each class, however many copies it has.
-    texts = docs.select(F.col(text_col).alias("text"), *_text_hashes(text_col)).dropDuplicates(["t1", "t2"])
-    members = cut_lineage(texts.join(regions, ["t1", "t2"]).select(F.col("component").alias("region"), "node", "text")
-                          .mapInArrow(sets, "region long, node long, content array<long>"))
+    texts = with_known_hash(docs.select(F.col(text_col).alias("text"), *_text_hashes(text_col)), regions)
+    members = (texts.dropDuplicates(["t1", "t2"]).join(regions.hint("merge"), ["t1", "t2"])
+               .select(F.col("component").alias("region"), "node", "_n", "text")
+               .mapInArrow(sets, "region long, node long, _n long, content array<long>"))
     links = _in_blocks(members, "region", REGION).mapInArrow(
         lambda b: _grouped(b, ["region", "block"], lambda run: region_links(_sets(run), percent)), "a long, b long").distinct()
     found = link_components(cut_lineage(links))
-    labels = cut_lineage(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("root")))
-    rooted = signed.select("id", "n", "digest").join(labels, "digest", "left")
+    labels = cut_lineage(classes.join(found.hint("merge"), "node", "left").select("digest", F.coalesce("component", "node").alias("root")))
+    rooted = signed.select("id", "n", "digest").join(labels.hint("merge"), "digest", "left")
     smallest = cut_lineage(rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least")))
-    return rooted.join(smallest, "root", "left").select(
+    return rooted.join(smallest.hint("merge"), "root", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))

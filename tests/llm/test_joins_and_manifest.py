@@ -111,3 +111,11 @@ def test_near_fingerprints_are_linked_without_broadcast_tables(spark):
     links = fingerprint_links(spark.createDataFrame([(1 << i,) for i in range(40)], "fingerprint long"), 4, 7)
     assert links.count() > 0 and links.collect()
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_without_a_partner_are_not_exchanged(spark):
+    texts = spark.range(3000).select(F.concat(F.lit("text "), "id").alias("text"), F.xxhash64("id").alias("t1"), "id")
+    found = jaccard_join.with_known_hash(texts, texts.where("id % 100 = 0"))
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 3000, 100)) and len(ids) < 40
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
