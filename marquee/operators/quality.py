@@ -4,8 +4,8 @@ A test is a small description (relation, column, kind, argument).  All
 row-level tests of one relation (not-null and accepted-values) are evaluated
 in a single aggregate over that relation; all unique tests of a relation share
 one partially aggregated group-by on (test, value); all relationship tests
-that point at one parent key pre-aggregate their child keys and share one
-anti-join with that parent.  Results are one row per test:
+that point at one parent key share one group-by on the keys of parent and
+children.  Results are one row per test:
 ``relation, column_name, test, failures, status``.
 """
 
@@ -73,23 +73,20 @@ def _unique_results(df: DataFrame, tests: list[DataTest], seqs: list[int]) -> Da
 
 
 def _relationship_results(tables, parent: tuple[str, str], tests: list[DataTest], seqs: list[int]) -> DataFrame:
-    """All relationship tests sharing one parent key, with a single anti-join against it.
+    """All relationship tests sharing one parent key, in a single aggregate over child and parent keys.
 
-    Each child's keys are aggregated first, so only distinct keys (with their
-    row counts) reach the join.
+    Counting per key starts before the shuffle, and a task holds one row per
+    key for all tests together.
     """
     prel, pcol = parent
     key_type = tables[prel].schema[pcol].dataType
-    keys = None
+    keys = tables[prel].where(F.col(pcol).isNotNull()).select(F.col(pcol).alias("_k"), F.lit(-1).alias("t"))
     for i, t in enumerate(tests):
-        part = (tables[t.relation].where(F.col(t.column).isNotNull())
-                .groupBy(F.col(t.column).cast(key_type).alias("_k")).agg(F.count("*").alias("n"))
-                .withColumn("t", F.lit(i)))
-        keys = part if keys is None else keys.unionByName(part)
-    parents = tables[prel].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = keys.join(parents, on="_k", how="left_anti")
-    totals = orphans.agg(*[F.sum(F.when(F.col("t") == i, F.col("n"))).alias(f"f{i}") for i in range(len(tests))])
-    return _result_rows(totals, tests, seqs)
+        keys = keys.unionByName(tables[t.relation].where(F.col(t.column).isNotNull())
+                                .select(F.col(t.column).cast(key_type).alias("_k"), F.lit(i).alias("t")))
+    counts = [F.count_if(F.col("t") == i).alias(f"n{i}") for i in range(len(tests))]
+    orphans = keys.groupBy("_k").agg(F.min("t").alias("least"), *counts).where("least >= 0")
+    return _result_rows(orphans.agg(*[F.sum(f"n{i}").alias(f"f{i}") for i in range(len(tests))]), tests, seqs)
 
 
 def evaluate(tests: Sequence[DataTest], tables, assertions: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -69,3 +69,12 @@ def test_suite_has_97_tests():
     kinds = [t.kind for t in quality.ALL_TESTS]
     assert (kinds.count("not_null"), kinds.count("unique"), kinds.count("accepted_values"),
             kinds.count("relationships"), kinds.count("assertion")) == (58, 16, 7, 13, 3)
+
+
+def test_keys_of_all_children_are_counted_in_one_pass(spark):
+    tables = {"p": spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long"),
+              "a": spark.createDataFrame([(1,), (3,), (3,), (None,)], "p_id long"),
+              "b": spark.createDataFrame([(2,), (3,), (4,)], "p_id int"), "c": spark.createDataFrame([], "p_id long")}
+    found = evaluate([DataTest(t, "p_id", "relationships", parent=("p", "id")) for t in "abc"], tables)
+    assert [(r.relation, r.failures, r.status) for r in found.collect()] == [("a", 2, "FAIL"), ("b", 2, "FAIL"), ("c", 0, "PASS")]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
