@@ -76,23 +76,24 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 
 def breadth_first_hops(members: DataFrame, source: str, node: str = "node", group: str = "group") -> DataFrame:
-    """Fewest links from ``source`` to every reachable node; 0 for the source itself."""
-    spark = members.sparkSession
-    edges = cut_lineage(members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    visited = cut_lineage(spark.createDataFrame([(source, 0)], "n string, hops int"))
-    frontier = visited.select("n")
-    seen_groups = None
+    """Fewest links from ``source`` to every reachable node; 0 for the source itself.
+
+    Names are exchanged once, to number them.  Each step then reads only the
+    memberships of groups that no earlier step has reached.
+    """
+    first = members.sparkSession.createDataFrame([(source,)], "name string")
+    pairs = members.select(F.col(node).alias("name"), F.col(group).alias("g"))
+    names = cut_lineage(pairs.select("name").unionByName(first).distinct().withColumn("n", F.monotonically_increasing_id()))
+    edges = cut_lineage(pairs.join(names, "name").select("n", "g"))
+    frontier = names.where(F.col("name") == source).select("n")
+    visited = cut_lineage(frontier.withColumn("hops", F.lit(0)))
     hops = 0
     while True:
-        groups = edges.join(frontier, "n", "left_semi").select("g").distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, "g", "left_anti")
-        groups = cut_lineage(groups)
-        reached = edges.join(groups, "g", "left_semi").select("n").distinct()
-        new = cut_lineage(reached.join(visited.select("n"), "n", "left_anti"))
+        groups = cut_lineage(edges.join(frontier, "n", "left_semi").select("g").distinct())
+        marked = cut_lineage(edges.join(groups.withColumn("reached", F.lit(True)), "g", "left"))
+        new = cut_lineage(marked.where("reached").select("n").distinct().join(visited, "n", "left_anti"))
         if new.limit(1).count() == 0:
-            return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
+            return names.join(visited, "n").select(F.col("name").alias(node), "hops")
         hops += 1
         visited = cut_lineage(visited.unionByName(new.withColumn("hops", F.lit(hops))))
-        seen_groups = groups if seen_groups is None else cut_lineage(seen_groups.unionByName(groups))
-        frontier = new
+        edges, frontier = marked.where("reached is null").select("n", "g"), new

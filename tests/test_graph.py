@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict, deque
 
+from marquee.operators import graph
 from marquee.operators.graph import breadth_first_hops, component_sizes, connected_components
 from marquee.plans import network, staging
 
@@ -88,3 +89,17 @@ def test_network_jobs_match_python(spark, sf0001):
     source = sorted(counts, key=lambda d: (-len(counts[d]), d))[0]
     got = {r.person_name: r.hops for r in network.person_separation(cleaned).collect()}
     assert got == python_hops(people, source)
+
+
+def test_bfs_exchanges_names_once_and_reads_no_group_again(spark, monkeypatch):
+    stored = []
+
+    def keep(df, cut=graph.cut_lineage):
+        stored.append(cut(df))
+        return stored[-1]
+    monkeypatch.setattr(graph, "cut_lineage", keep)
+    members = spark.createDataFrame([(f"p{i + k}", i) for i in range(5) for k in (0, 1)] + [("p9", 9), ("p0", 0)], "node string, group long")
+    assert dict(breadth_first_hops(members, "p0").collect()) == {f"p{i}": i for i in range(6)}
+    assert sum("string" in dict(df.dtypes).values() for df in stored) == 1
+    read = [df.count() for df in stored if "reached" in df.columns]
+    assert read == sorted(read, reverse=True) and read[-1] <= 2
