@@ -50,7 +50,6 @@ def check(got, films, n=5):
 @pytest.mark.parametrize("common,most", [(100, 8), (5, 8), (5, 2), (0, 3)])
 def test_places_and_scores_are_exact_however_traits_are_divided(spark, monkeypatch, common, most):
     monkeypatch.setattr(similarity, "COMMON", common)
-    monkeypatch.setattr(similarity, "MOST_COMMON", most)
     rng = random.Random(common + most)
     people = [f"Person {i}" for i in range(40)] + ["Unknown", "", "Drama"]
     films = [(f"Film {i}", 2000 + i % 2, "|".join(rng.sample(["Drama", "Crime ", "War", "Noir"], rng.randrange(1, 4))),
@@ -69,3 +68,11 @@ def test_job_on_the_tables(spark, sf0001):
     columns = ["movie_title", "release_year", *similarity.TRAIT_LISTS]
     films = [tuple(r) for r in feeds._cleaned(spark, sf0001, similarity.TRAIT_LISTS).select(*columns).collect()]
     check(feeds.similar_films(spark, sf0001).collect(), films)
+
+
+def test_rows_exchanged_grow_with_the_films_not_with_their_pairs(spark):
+    # 600 films of one person: each keeps its five best in a block, not the 599 that it is compared with.
+    rows = [(7, c, [(600 << 32) + 1, (300 << 32) + 2 + c % 2]) for c in range(600)]
+    found = similarity.best_in_blocks(spark.createDataFrame(rows, "key long, c long, traits array<long>"), 1000, 5).collect()
+    assert len(found) == 600 and all(len(r.found) == 5 for r in found)
+    assert all(o.other % 2 == r.c % 2 for r in found for o in r.found)
