@@ -43,13 +43,17 @@ def relationship_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str)
 
 
 def _result_rows(totals: DataFrame, tests: list[DataTest], seqs: list[int]) -> DataFrame:
-    """Turn a one-row frame of failure counts ``f0..fn`` into one result row per test."""
+    """Turn a one-row frame of failure counts ``f0..fn`` into one result row per test.
+
+    The row is exchanged once more: Spark would else compute all such frames of
+    a union in a single task, which needs the memory of all of them together.
+    """
     rows = F.array(*[
         F.struct(F.lit(t.relation).alias("relation"), F.lit(t.column).cast("string").alias("column_name"),
                  F.lit(t.kind).alias("test"), F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failures"),
                  F.lit(seq).alias("seq"))
         for i, (t, seq) in enumerate(zip(tests, seqs))])
-    return totals.select(F.inline(rows))
+    return totals.repartition(1).select(F.inline(rows))
 
 
 def _row_level_results(df: DataFrame, tests: list[DataTest], seqs: list[int]) -> DataFrame:

@@ -78,3 +78,11 @@ def test_keys_of_all_children_are_counted_in_one_pass(spark):
     found = evaluate([DataTest(t, "p_id", "relationships", parent=("p", "id")) for t in "abc"], tables)
     assert [(r.relation, r.failures, r.status) for r in found.collect()] == [("a", 2, "FAIL"), ("b", 2, "FAIL"), ("c", 0, "PASS")]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_group_of_tests_is_computed_in_tasks_of_its_own(spark):
+    names = spark.range(1000).selectExpr("id", "cast(id as string) as name").repartition(1)
+    tests = [DataTest(rel, "name", kind) for rel in ("a", "b") for kind in ("not_null", "unique")]
+    plan = evaluate(tests, {"a": names, "b": names})._jdf.queryExecution().executedPlan().toString()
+    union = plan[plan.index("Union"):]
+    assert union.count("Exchange SinglePartition, REPARTITION_BY_NUM") >= len(tests)
