@@ -8,11 +8,14 @@ far from any pivot, though; they are kept apart first:
   a shingle is comes from a table of fixed size that counts all of them.
 * Sets that meet there are compared by a sketch of 64 counts, which never shows
   two sets further apart than they are.  What hangs together is a region.
+* So few counts make all long texts look alike.  Each region is therefore parted
+  again by sketches that have more counts the longer the text is.
 
 A region is joined recursively: pivots split it into Voronoi cells, a set is
 copied into every further cell that the triangle inequality leaves open, and
 cells that cannot be split any more are compared shingle by shingle.  Regions
-beyond ``REGION`` sets are dealt into parts, of which each two meet in a task.
+beyond ``REGION`` sets, or as many shingles as that many sets of ``LONG`` have, are
+dealt into parts, of which each two meet in a task.
 
 Equal sets are one class from the start, and only what links classes is stored,
 never all pairs of a group.  Texts outside all regions are never exchanged.  Both
@@ -34,7 +37,9 @@ from marquee.sources.storage import cut_lineage
 
 COUNT_BITS = 20
 CELLS = 64
+MOST_CELLS = 2048
 REGION = 4096
+LONG = 1024
 LEAF = 48
 PIVOTS = 8
 
@@ -124,28 +129,44 @@ def with_known_hash(texts: DataFrame, known: DataFrame) -> DataFrame:
     return texts.mapInArrow(keep, texts.schema)
 
 
+def sketch(found: np.ndarray, cells: int) -> bytes:
+    """How many shingles fall into each of ``cells`` cells, 255 at most."""
+    counts = np.bincount((found % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def fine_cells(n: int) -> int:
+    """Cells for a set of ``n`` shingles: a power of two, so few shingles to a cell that unrelated sets differ."""
+    return min(max(CELLS, 1 << (n // 8).bit_length()), MOST_CELLS)
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as shingles take more memory than their text."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def signatures(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document: id, n, digest of its set, rarest shingles and sketch; t1 and t2 are hashes of the text."""
+    """Per document: id, n, digest of its set, both sketches and rarest shingles; t1 and t2 are hashes of the text."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size, text_col).astype(np.uint32))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             out = []
             for text in batch.column(1):
                 own = shingles(text.as_py(), size)
                 order = np.lexsort((own, counts.value[_buckets(own)]))
                 rare = own[order[:len(own) - -(-percent * len(own) // 100) + 1]] if len(own) else own
-                sketch = np.minimum(np.bincount((own % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255)
-                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), sketch.astype(np.uint8).tobytes(),
-                            rare.view(np.int64)))
-            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), sketch(own, CELLS),
+                            sketch(own, fine_cells(len(own))), rare.view(np.int64)))
+            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(list(c), k) for c, k in zip(zip(*out) if out else [[]] * 4, kinds)],
-                 *batch.columns[2:]], ["id", "n", "digest", "sketch", "rare", "t1", "t2"])
+                [batch.column(0), *[pa.array(list(c), k) for c, k in zip(zip(*out), kinds)], *batch.columns[2:]],
+                ["id", "n", "digest", "sketch", "fine", "rare", "t1", "t2"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col, *_text_hashes(text_col)).mapInArrow(
-        sign, f"id {kind}, n long, digest binary, sketch binary, rare array<long>, t1 long, t2 long")
+        sign, f"id {kind}, n long, digest binary, sketch binary, fine binary, rare array<long>, t1 long, t2 long")
 
 
 def _text_hashes(text_col: str) -> list:
@@ -193,10 +214,10 @@ def _linked(rows: pa.Table, starts, ends, link) -> Iterator[pa.RecordBatch]:
 
 
 def _in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """All rows sorted by ``key`` and ``block``; no block has many more than ``most`` members.
+    """All rows sorted by ``key`` and ``block``; no block is much larger than ``most``.
 
-    ``_n`` holds the number of members of a row's key.  Those of a larger key
-    are dealt into parts, and each two parts meet in a block.
+    ``_n`` holds the size of a row's key, in members or what else counts.  The
+    members of a larger key are dealt into parts, and each two parts meet in a block.
     """
     large, parts = F.col("_n") > most, F.ceil(2 * F.col("_n") / most)
     own = F.when(large, F.pmod(F.xxhash64("node"), parts)).otherwise(F.lit(0).cast("long"))
@@ -207,13 +228,36 @@ def _in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
             .repartition(key, "block").sortWithinPartitions(key, "block"))
 
 
+def _folded(sketches: list[bytes], cells: int) -> np.ndarray:
+    """The sketches with ``cells`` cells or more, folded to so many; zeros for others."""
+    out = np.zeros((len(sketches), cells), np.int16)
+    for i, s in enumerate(sketches):
+        if len(s) >= cells:
+            out[i] = np.minimum(np.frombuffer(s, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int64), 255)
+    return out
+
+
 def sketch_links(run: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links within one run of sets that share a rare shingle, by their sketches."""
-    n = run["n"].to_numpy()
-    cells = np.frombuffer(b"".join(run["sketch"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+    """Links within one run of sets, by their sketches; of two sketches the finer one is folded to the other's cells."""
+    n, sketches = run["n"].to_numpy(), run["sketch"].to_pylist()
+    width = np.array([len(s) for s in sketches])
+    levels = set(width.tolist())
+    if len(levels) == 1:
+        cells = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(n), -1).astype(np.int16)
+    else:
+        folded = {w: _folded(sketches, w) for w in levels}
+
+    def difference(i: int, others: np.ndarray) -> np.ndarray:
+        if len(levels) == 1:
+            return np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int64)
+        apart, common = np.zeros(len(others), np.int64), np.minimum(width[others], width[i])
+        for w in np.unique(common):
+            at = common == w
+            apart[at] = np.abs(folded[w][others[at]] - folded[w][i]).sum(axis=1, dtype=np.int64)
+        return apart
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int64)
+        apart = difference(i, others)
         # Shared and all shingles are half of n + n' less or plus the difference, at best.
         total = n[others] + n[i]
         return 100 * (total - apart) >= percent * (total + apart)
@@ -231,11 +275,15 @@ class Region:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-        self.of = np.split(flat, np.cumsum(self.sizes)[:-1])
+        flat = np.concatenate(sets)
         order = np.argsort(flat, kind="stable")
-        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.first = np.searchsorted(flat[order], np.arange(flat.max() + 2))
+        flat = flat[order]
+        new = np.concatenate(([True], flat[1:] != flat[:-1]))
+        self.first = np.append(np.flatnonzero(new), len(flat))
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        of = np.empty(len(flat), np.int32)
+        of[order] = np.cumsum(new, dtype=np.int32) - 1
+        self.of = np.split(of, np.cumsum(self.sizes)[:-1])
 
     def shared(self, i: int) -> np.ndarray:
         """Shingles that set ``i`` shares with every set."""
@@ -276,6 +324,33 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _hanging(members: DataFrame, key: str, percent: int) -> DataFrame:
+    """Rows (component, node) of the ``members`` that hang together with others of their ``key`` by sketches."""
+    links = _in_blocks(members, key, REGION).mapInArrow(
+        lambda b: _grouped(b, [key, "block"], lambda run: sketch_links(run, percent)), "a long, b long").distinct()
+    found = link_components(cut_lineage(links)).select("component", "node")
+    return cut_lineage(found.unionByName(found.select("component", F.col("component").alias("node")).distinct()))
+
+
+def close_regions(classes: DataFrame, percent: int) -> DataFrame:
+    """Regions of sets that may be similar: component, node, t1, t2 and the region's size ``_n``.
+
+    A region counts as many sets as it has, or as its shingles would fill with ``LONG`` each.
+    """
+    keyed = classes.select("node", F.explode("rare").alias("key"))
+    # Members are counted, and the counts stored, before sketches or sets join in: those are exchanged once.
+    shared = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1"))
+    sketched = keyed.join(shared.hint("merge"), "key").join(classes.select("node", "n", "sketch").hint("merge"), "node")
+    rough = _hanging(sketched, "key", percent)
+    members = cut_lineage(rough.groupBy("component").agg(F.count("*").alias("_n")))
+    regions = _hanging(rough.join(members.hint("merge"), "component").join(
+        classes.select("node", "n", F.col("fine").alias("sketch")).hint("merge"), "node"), "component", percent)
+    regions = cut_lineage(regions.join(classes.select("node", "n", "t1", "t2").hint("merge"), "node"))
+    sizes = cut_lineage(regions.groupBy("component").agg(
+        F.greatest(F.count("*"), F.ceil(F.sum("n") / LONG)).alias("_n")))
+    return cut_lineage(regions.drop("n").join(sizes.hint("merge"), "component"))
+
+
 def group_by_shared_shingles(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_shingles and component_id.
@@ -288,22 +363,12 @@ def group_by_shared_shingles(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     signed = cut_lineage(signatures(docs, size, percent, id_col, text_col))
     classes = cut_lineage(signed.where("n > 0").groupBy("digest").agg(
-        F.min(F.struct("t1", "t2", "n", "sketch", "rare")).alias("c")).select("digest", "c.*")
+        F.min(F.struct("t1", "t2", "n", "sketch", "fine", "rare")).alias("c")).select("digest", "c.*")
         .withColumn("node", F.monotonically_increasing_id()))
-    keyed = classes.select("node", F.explode("rare").alias("key"))
-    # Members are counted, and the counts stored, before sketches or sets join in: those are exchanged once.
-    shared = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1"))
-    sketched = keyed.join(shared.hint("merge"), "key").join(classes.select("node", "n", "sketch").hint("merge"), "node")
-    meeting = _in_blocks(sketched, "key", REGION).mapInArrow(
-        lambda b: _grouped(b, ["key", "block"], lambda run: sketch_links(run, percent)), "a long, b long").distinct()
-    regions = link_components(cut_lineage(meeting))
-    regions = regions.unionByName(regions.select(F.col("component").alias("node"), "component").distinct())
-    sizes = cut_lineage(regions.groupBy("component").agg(F.count("*").alias("_n")))
-    regions = cut_lineage(regions.join(sizes.hint("merge"), "component")
-                          .join(classes.select("node", "t1", "t2").hint("merge"), "node"))
+    regions = close_regions(classes, percent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             found = [shingles(t.as_py(), size).view(np.int64) for t in batch.column(3)]
             yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["region", "node", "_n", "content"])
 

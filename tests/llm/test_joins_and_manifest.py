@@ -107,6 +107,16 @@ def test_cells_of_a_region_lose_no_link():
     assert dict(enumerate(group)) == linked({i: frozenset(s.tolist()) for i, s in enumerate(sets)})
 
 
+def test_long_texts_share_a_region_only_if_close_and_count_by_their_length(spark):
+    rng = random.Random(4)
+    made = [[f"w{rng.randrange(10**6)}" for _ in range(5000)] for _ in range(12)]  # made-up words
+    texts = [" ".join(w[:2500] + ["one", "rare", "shared", "run", "here"] + w[2500:]) for w in made]
+    texts.append(texts[0] + " and a new end")
+    signed = jaccard_join.signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80, "doc_id", "text")
+    found = jaccard_join.close_regions(signed.withColumn("node", F.col("id")), 80).collect()
+    assert {(r.component, r.node, r["_n"]) for r in found} == {(0, 0, 10), (0, 12, 10)}
+
+
 def test_near_fingerprints_are_linked_without_broadcast_tables(spark):
     links = fingerprint_links(spark.createDataFrame([(1 << i,) for i in range(40)], "fingerprint long"), 4, 7)
     assert links.count() > 0 and links.collect()
