@@ -8,8 +8,9 @@ it: the loops end when nothing changes any more.
 
 Minima are stored before they are joined back, so adaptive execution can split
 a node that a large part of all links share.  Each step's result is
-checkpointed, so lineage stays short and a lost executor costs one step.  The
-joins never broadcast: the tables of many steps would add up in Spark's driver.
+checkpointed, so lineage stays short and a lost executor costs one step.  Spark's
+estimates of sizes are dropped as well, as they would multiply from step to step.
+The joins never broadcast: the tables of many steps would add up in Spark's driver.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import cut_lineage
+from marquee.sources.storage import cut_lineage, forget_estimate
 
 
 def _star(links: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """
     edges = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    edges, before = cut_lineage(edges), None
+    edges, before = forget_estimate(cut_lineage(edges)), None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -45,7 +46,7 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         near = _star(large)
         small = (near.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(near.select("u", F.col("m").alias("v"))).distinct())
-        edges = cut_lineage(small)
+        edges = forget_estimate(cut_lineage(small))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
@@ -90,7 +91,7 @@ def breadth_first_hops(members: DataFrame, source: str, node: str = "node", grou
     hops = 0
     while True:
         groups = cut_lineage(edges.join(frontier, "n", "left_semi").select("g").distinct())
-        marked = cut_lineage(edges.join(groups.withColumn("reached", F.lit(True)), "g", "left"))
+        marked = forget_estimate(cut_lineage(edges.join(groups.withColumn("reached", F.lit(True)), "g", "left")))
         new = cut_lineage(marked.where("reached").select("n").distinct().join(visited, "n", "left_anti"))
         if new.limit(1).count() == 0:
             return names.join(visited, "n").select(F.col("name").alias(node), "hops")

@@ -6,7 +6,7 @@ import os
 from collections import defaultdict, deque
 
 from marquee.operators import graph
-from marquee.operators.graph import breadth_first_hops, component_sizes, connected_components
+from marquee.operators.graph import breadth_first_hops, component_sizes, connected_components, link_components
 from marquee.plans import network, staging
 
 
@@ -103,3 +103,10 @@ def test_bfs_exchanges_names_once_and_reads_no_group_again(spark, monkeypatch):
     assert sum("string" in dict(df.dtypes).values() for df in stored) == 1
     read = [df.count() for df in stored if "reached" in df.columns]
     assert read == sorted(read, reverse=True) and read[-1] <= 2
+
+
+def test_size_estimates_do_not_multiply_from_step_to_step(spark):
+    found = link_components(spark.createDataFrame([(n, n + 1) for n in range(40)], "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(n, 0) for n in range(1, 41)}
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert len(estimate) < 100 and "E+" not in estimate
